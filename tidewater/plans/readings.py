@@ -68,7 +68,7 @@ def first_last_seen(readings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_devices_per_day(readings: DataFrame) -> DataFrame:
+def devices_per_day(readings: DataFrame) -> DataFrame:
     """Per event date: distinct non-NULL devices and rows."""
     return (
         readings.where(F.col("event_ts").isNotNull())
@@ -120,7 +120,7 @@ def hottest_readings(readings: DataFrame, k: int = 100) -> DataFrame:
     return number_rows(top, order).select(F.col("rank").cast("int"), *READING_COLUMNS)
 
 
-def hourly_device_stats(readings: DataFrame) -> DataFrame:
+def device_hour_stats(readings: DataFrame) -> DataFrame:
     """Per device and one-hour tumbling window of event time: count and temperature/humidity stats."""
     start = F.date_trunc("hour", "event_ts")
     return (
@@ -146,7 +146,7 @@ def hourly_device_stats(readings: DataFrame) -> DataFrame:
     )
 
 
-def sliding_avg_temperature(readings: DataFrame) -> DataFrame:
+def sliding_hour_means(readings: DataFrame) -> DataFrame:
     """Per device, mean temperature over one-hour windows starting every 15 minutes."""
     win = F.window("event_ts", "1 hour", "15 minutes")
     return (
@@ -157,7 +157,7 @@ def sliding_avg_temperature(readings: DataFrame) -> DataFrame:
     )
 
 
-def temperature_histogram(readings: DataFrame) -> DataFrame:
+def degree_histogram(readings: DataFrame) -> DataFrame:
     """Rows and distinct devices per one-degree temperature bin (bin_low = floor)."""
     return (
         readings.where(F.col("temperature").isNotNull())
@@ -166,7 +166,7 @@ def temperature_histogram(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_fleet_summary(readings: DataFrame) -> DataFrame:
+def fleet_hour_summary(readings: DataFrame) -> DataFrame:
     """Per event hour: distinct devices, rows and mean temperature and humidity."""
     return (
         readings.where(F.col("event_ts").isNotNull())
@@ -192,7 +192,7 @@ def rank_by_avg_temperature(readings: DataFrame) -> DataFrame:
     return ranked.select("device_id", "avg_temperature", "temp_rank")
 
 
-def temperature_humidity_correlation(readings: DataFrame) -> DataFrame:
+def humidity_correlation(readings: DataFrame) -> DataFrame:
     """Per device: pairs used and the Pearson correlation of temperature and humidity."""
     pairs = readings.where(
         F.col("device_id").isNotNull() & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
@@ -259,7 +259,7 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     )
 
 
-def stale_devices(readings: DataFrame, silence_hours: float = 24.0) -> DataFrame:
+def silent_devices(readings: DataFrame, silence_hours: float = 24.0) -> DataFrame:
     """Devices silent for more than ``silence_hours`` before the newest reading in the table."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
     newest = rows.select(F.max("event_ts")).scalar()
@@ -272,19 +272,21 @@ def stale_devices(readings: DataFrame, silence_hours: float = 24.0) -> DataFrame
 
 # --- per-device ordered scans ------------------------------------------------------------------
 
-_SEQ_ORDER = [
-    F.col("event_ts").asc(),
-    F.col("record_id").asc_nulls_first(),
-    F.col("temperature").asc_nulls_first(),
-    F.col("humidity").asc_nulls_first(),
-]
+def _reading_order():
+    """A device's readings in order: event time, then record id, temperature, humidity, NULLs first."""
+    return [
+        F.col("event_ts").asc(),
+        F.col("record_id").asc_nulls_first(),
+        F.col("temperature").asc_nulls_first(),
+        F.col("humidity").asc_nulls_first(),
+    ]
 
 
 def _with_previous(rows: DataFrame, fields: list[str], k: int) -> DataFrame:
-    return with_previous_rows(rows, ["device_id"], _SEQ_ORDER, _hour_bucket(), fields, k=k)
+    return with_previous_rows(rows, ["device_id"], _reading_order(), _hour_bucket(), fields, k=k)
 
 
-def reading_deltas(readings: DataFrame) -> DataFrame:
+def temperature_deltas(readings: DataFrame) -> DataFrame:
     """Each reading with the previous reading's temperature of the same device and the change."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
     scanned = _with_previous(rows, ["temperature"], 1)
@@ -300,7 +302,7 @@ def reading_deltas(readings: DataFrame) -> DataFrame:
     )
 
 
-def moving_avg_temperature(readings: DataFrame, preceding: int = 4) -> DataFrame:
+def moving_mean_temperature(readings: DataFrame, preceding: int = 4) -> DataFrame:
     """Mean of the non-NULL temperatures of each reading and up to ``preceding`` readings before it."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
     scanned = _with_previous(rows, ["temperature"], preceding)
@@ -320,12 +322,12 @@ def _counter_steps(readings: DataFrame) -> DataFrame:
     return scanned.select("device_id", "event_ts", prev.alias("prev_record_id"), "record_id")
 
 
-def record_id_resets(readings: DataFrame) -> DataFrame:
+def counter_resets(readings: DataFrame) -> DataFrame:
     """Readings whose record counter is below the previous reading's: producer restarts."""
     return _counter_steps(readings).where(F.col("record_id") < F.col("prev_record_id"))
 
 
-def counter_gaps(readings: DataFrame) -> DataFrame:
+def counter_jumps(readings: DataFrame) -> DataFrame:
     """Readings whose record counter jumps by more than one: readings lost in between."""
     return (
         _counter_steps(readings)
@@ -334,7 +336,7 @@ def counter_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
+def silences(readings: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
     """Silences longer than ``min_gap_seconds`` between consecutive distinct event times of a device."""
     times = (
         readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
@@ -353,7 +355,7 @@ def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 3600.0) -> Data
     return gaps.where(F.col("gap_seconds") > min_gap_seconds)
 
 
-def device_sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per device, split where readings are ``gap_minutes`` or more apart."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
     scanned = with_previous_rows(
@@ -412,9 +414,9 @@ def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_last_seen(load_readings(spark, data_dir))
 
 
-def distinct_devices_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_devices_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices and rows per event date."""
-    return distinct_devices_per_day(load_readings(spark, data_dir))
+    return devices_per_day(load_readings(spark, data_dir))
 
 
 def readings_rollup_device_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,24 +434,24 @@ def hottest_readings_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return hottest_readings(load_readings(spark, data_dir))
 
 
-def hourly_device_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and event hour statistics."""
-    return hourly_device_stats(load_readings(spark, data_dir))
+    return device_hour_stats(load_readings(spark, data_dir))
 
 
-def sliding_avg_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device sliding one-hour mean temperature, every 15 minutes."""
-    return sliding_avg_temperature(load_readings(spark, data_dir))
+    return sliding_hour_means(load_readings(spark, data_dir))
 
 
-def temperature_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-degree temperature histogram."""
-    return temperature_histogram(load_readings(spark, data_dir))
+    return degree_histogram(load_readings(spark, data_dir))
 
 
-def hourly_fleet_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet activity per event hour."""
-    return hourly_fleet_summary(load_readings(spark, data_dir))
+    return fleet_hour_summary(load_readings(spark, data_dir))
 
 
 def rank_devices_by_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,9 +459,9 @@ def rank_devices_by_avg_temperature(spark: SparkSession, data_dir: str) -> DataF
     return rank_by_avg_temperature(load_readings(spark, data_dir))
 
 
-def temperature_humidity_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_humidity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device temperature/humidity correlation."""
-    return temperature_humidity_correlation(load_readings(spark, data_dir))
+    return humidity_correlation(load_readings(spark, data_dir))
 
 
 def temperature_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,36 +479,36 @@ def latest_reading_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_device(load_readings(spark, data_dir))
 
 
-def stale_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices silent for over a day before the newest reading."""
-    return stale_devices(load_readings(spark, data_dir))
+    return silent_devices(load_readings(spark, data_dir))
 
 
-def reading_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature change since each device's previous reading."""
-    return reading_deltas(load_readings(spark, data_dir))
+    return temperature_deltas(load_readings(spark, data_dir))
 
 
-def moving_avg_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-reading moving average of temperature per device."""
-    return moving_avg_temperature(load_readings(spark, data_dir))
+    return moving_mean_temperature(load_readings(spark, data_dir))
 
 
-def record_id_resets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_id_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer restarts: record counters falling back."""
-    return record_id_resets(load_readings(spark, data_dir))
+    return counter_resets(load_readings(spark, data_dir))
 
 
-def counter_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost readings: record counters jumping by more than one."""
-    return counter_gaps(load_readings(spark, data_dir))
+    return counter_jumps(load_readings(spark, data_dir))
 
 
-def reporting_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences longer than an hour per device."""
-    return reporting_gaps(load_readings(spark, data_dir))
+    return silences(load_readings(spark, data_dir))
 
 
-def device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per device."""
-    return device_sessions(load_readings(spark, data_dir))
+    return sessions(load_readings(spark, data_dir))
