@@ -156,7 +156,8 @@ def decode(
     ``keep`` lists input columns carried through.  ``extra`` maps output names to
     functions building further columns from the parsed message, which is
     available as the column ``_doc`` (a variant; NULL unless the text begins
-    with a JSON object) and its top-level values as ``_v_<key>``.  Rejected
+    with a JSON object), its top-level values as ``_v_<key>``, its text as
+    ``_text`` and its length in bytes as ``_bytes`` (0 for a NULL payload).  Rejected
     messages get NULL in all five reading columns.  Works on streaming frames too.
 
     The work is staged so that each costly step runs once per message: the
@@ -166,13 +167,18 @@ def decode(
     """
     extra = extra or {}
     keys = [key for key, _, _ in READING_FIELDS]
-    texted = df.select(*keep, payload_text(value).alias("_text"))
+    texted = df.select(
+        *keep,
+        payload_text(value).alias("_text"),
+        F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint").alias("_bytes"),
+    )
     parsed = texted.select(
         *keep,
+        "_bytes",
         F.inline(F.array(F.struct(F.col("_text"), parse_object(F.col("_text")).alias("_doc")))),
     )
     looked_up = parsed.select(
-        *keep, "_text", "_doc", *[field_value(F.col("_doc"), key).alias(_value(key)) for key in keys]
+        *keep, "_bytes", "_text", "_doc", *[field_value(F.col("_doc"), key).alias(_value(key)) for key in keys]
     )
     ts_value = F.col(_value("timestamp"))
     typed = looked_up.select(

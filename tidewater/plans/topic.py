@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.decode import (
-    field_value,
-    json_kind,
-    parse_object,
-    payload_text,
-    zone_suffix,
-)
+from tidewater.functions.decode import json_kind, zone_suffix
 from tidewater.functions.timecols import utc_hour
 from tidewater.operators.sequence import with_previous_rows
 from tidewater.schema import MESSAGE_KEY, READING_COLUMNS, READING_FIELDS
@@ -26,9 +20,9 @@ from tidewater.session import apply_decoder_conf
 from tidewater.sources.tables import TOPIC
 from tidewater.sources.topic import (
     accepted,
+    decoded_landing,
     decoded_messages,
     distinct_messages,
-    payload_bytes,
     read_landed,
 )
 
@@ -79,24 +73,18 @@ def rejection_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic throughput per broker hour: landed rows, messages, bytes, accepted, rejected."""
     apply_decoder_conf(spark)
-    landed = read_landed(spark, data_dir, TOPIC)
+    landed = decoded_landing(read_landed(spark, data_dir, TOPIC), extra={"n_bytes": lambda: F.col("_bytes")})
     per_message = (
-        landed.select(
-            *MESSAGE_KEY,
-            utc_hour("broker_ts").alias("hour_start"),
-            payload_bytes().alias("n_bytes"),
-            _reason_of("value").alias("reason"),
-        )
-        .groupBy(*MESSAGE_KEY)
+        landed.groupBy(*MESSAGE_KEY)
         .agg(
             F.count(F.lit(1)).alias("n_copies"),
-            F.first("hour_start").alias("hour_start"),
+            F.first("broker_ts").alias("broker_ts"),
             F.first("n_bytes").alias("n_bytes"),
             F.first("reason", ignorenulls=True).alias("reason"),
         )
     )
-    return per_message.groupBy("hour_start").agg(
-        F.sum("n_copies").alias("n_rows"),
+    return per_message.groupBy(utc_hour("broker_ts").alias("hour_start")).agg(
+        F.sum("n_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),
         F.sum("n_bytes").cast("bigint").alias("n_bytes"),
         F.count_if(F.col("reason").isNull()).alias("n_accepted"),
@@ -104,16 +92,9 @@ def hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _reason_of(value: str):
-    from tidewater.functions.decode import decode_columns
-
-    return decode_columns(payload_text(value))["reason"]
-
-
 def field_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading field, how often accepted messages carried it as each JSON kind."""
-    doc = parse_object(payload_text("value"))
-    kinds = {f"kind_{key}": json_kind(field_value(doc, key)) for key, _, _ in READING_FIELDS}
+    kinds = {f"kind_{key}": (lambda key=key: json_kind(F.col(f"_v_{key}"))) for key, _, _ in READING_FIELDS}
     msgs = accepted(decoded_messages(spark, data_dir, TOPIC, extra=kinds))
     pairs = msgs.select(
         F.explode(
@@ -126,8 +107,9 @@ def field_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level payload keys seen on the topic, with message counts and first broker time."""
-    doc = parse_object(payload_text("value"))
-    keys = F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
+    def keys():
+        return F.map_keys(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
+
     msgs = decoded_messages(spark, data_dir, TOPIC, extra={"_keys": keys}).where(F.col("_keys").isNotNull())
     return (
         msgs.select("broker_ts", F.explode(F.array_distinct("_keys")).alias("json_key"))
@@ -150,8 +132,9 @@ def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_suffix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, how often the timestamp text carried each zone suffix (dropped when decoding)."""
-    doc = parse_object(payload_text("value"))
-    suffix = zone_suffix(field_value(doc, "timestamp"))
+    def suffix():
+        return zone_suffix(F.col("_v_timestamp"))
+
     msgs = accepted(decoded_messages(spark, data_dir, TOPIC, extra={"zone_suffix": suffix}))
     return msgs.groupBy("device_id", "zone_suffix").agg(F.count(F.lit(1)).alias("n_messages"))
 
@@ -159,7 +142,7 @@ def zone_suffix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversized_messages(spark: SparkSession, data_dir: str, limit_bytes: int = 1024) -> DataFrame:
     """Messages whose payload exceeds ``limit_bytes``, with size, decoded device and reason."""
     msgs = decoded_messages(
-        spark, data_dir, TOPIC, extra={"n_bytes": payload_bytes()}
+        spark, data_dir, TOPIC, extra={"n_bytes": lambda: F.col("_bytes")}
     ).where(F.col("n_bytes") > limit_bytes)
     return msgs.select(*MESSAGE_KEY, "n_bytes", "device_id", "reason")
 

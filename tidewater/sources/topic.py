@@ -24,11 +24,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     Decoding is CPU-bound, and a landing made of a few files with large row
     groups can yield only a couple of scan tasks.  A large landing has many
     more splits than cores and is left alone, so the extra exchange only ever
-    moves a small table.
+    moves a small table.  The rows are hashed on the message key, so the later
+    removal of loader copies finds them already in place and needs no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *MESSAGE_KEY)
     return df
 
 

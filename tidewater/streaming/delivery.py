@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidewater.schema import MESSAGE_KEY
 from tidewater.session import apply_decoder_conf
-from tidewater.sources.topic import decoded_landing, distinct_messages
+from tidewater.sources.topic import decoded_landing, distinct_messages, spread_narrow_scan
 
 LEDGER_SCHEMA = "partition_no int, high_water bigint"
 
@@ -116,7 +116,7 @@ class TopicDelivery:
         apply_decoder_conf(spark)
         ledger = OffsetLedger(spark, self.ledger_location)
         marks = ledger.marks_before(batch_id).cache()
-        decoded = decoded_landing(batch, self.extra)
+        decoded = decoded_landing(spread_narrow_scan(batch), self.extra)
         fresh = new_messages(decoded, marks).persist()
         try:
             for sink in self.sinks:
