@@ -133,3 +133,49 @@ def decode(payload: bytes | None):
         as_double(doc["humidity"]),
         as_long(doc["record_id"]),
     )
+
+
+def json_kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    return "number"
+
+
+def decoded_topic(path: str):
+    """One row per distinct message of a landed topic file, decoded, as a pandas frame."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    rows = {}
+    copies = {}
+    for row in pq.read_table(path).to_pylist():
+        key = (row["partition_no"], row["msg_offset"])
+        rows[key] = row
+        copies[key] = copies.get(key, 0) + 1
+    out = []
+    for key, row in rows.items():
+        payload = row["value"]
+        text = None if payload is None else bytes(payload).decode("utf-8", "replace")
+        doc = parse_object(text) if text is not None else None
+        reason, device_id, event_ts, temperature, humidity, record_id = decode(payload)
+        broker = row["broker_ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        rec = {
+            "partition_no": key[0], "msg_offset": key[1], "broker_ts": broker, "reason": reason,
+            "device_id": device_id, "event_ts": event_ts, "temperature": temperature, "humidity": humidity,
+            "record_id": record_id, "n_copies": copies[key],
+            "n_bytes": 0 if payload is None else len(payload),
+            "zone_suffix": zone_suffix(doc.get("timestamp")) if doc else None,
+            "json_keys": list(doc.keys()) if doc is not None else None,
+        }
+        for k in KEYS:
+            rec[f"kind_{k}"] = json_kind(doc[k]) if doc is not None and k in doc else None
+        out.append(rec)
+    return pd.DataFrame(out)
