@@ -122,6 +122,44 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def stream_replay_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the whole landed topic as a stream from its start, with no watermark, into a file table.
+
+    Nothing is late: every landed row is delivered, once, through Spark's
+    exactly-once file sink.
+    """
+    root = new_run_dir(spark, "replay")
+    query = (
+        read_landed_stream(spark, data_dir, TOPIC)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/landed")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/landed")
+
+
+def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensure the readings table, ingest into it, ensure it again, and return its rows (all kept)."""
+    namespace, root = _run_namespace(spark, "ensure")
+    table = catalog.qualified(namespace, "readings")
+    catalog.create_table_if_absent(spark, table, f"{root}/table")
+    ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint")
+    catalog.create_table_if_absent(spark, table, f"{root}/other")
+    return spark.table(table)
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed rows of the readings table, read through the catalog after an ingest run."""
+    namespace, root = _run_namespace(spark, "scan")
+    table = catalog.qualified(namespace, "readings")
+    ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint")
+    spark.catalog.refreshTable(table)
+    return spark.read.table(table)
+
+
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, stop, restart on the same checkpoint over the topic fetched again, restart once more."""
     namespace, root = _run_namespace(spark, "resume")
