@@ -11,7 +11,11 @@ from tidewater.plans import decoding, topic
 def test_steps_agree_with_full_decode(spark, odd):
     full = topic.decode_messages(spark, odd)
     accepted = full.where(F.col("reason").isNull())
-    assert decoding.json_decode_readings(spark, odd).exceptAll(accepted.drop("partition_no", "msg_offset", "broker_ts", "reason")).count() == 0
+    readings = sorted(map(tuple, decoding.json_decode_readings(spark, odd).collect()), key=repr)
+    expected = sorted(
+        map(tuple, accepted.select("device_id", "event_ts", "temperature", "humidity", "record_id").collect()), key=repr
+    )
+    assert readings == expected
     assert decoding.drop_invalid_messages(spark, odd).count() == accepted.count()
     rejected = decoding.rejected_messages(spark, odd)
     assert rejected.count() == full.where(F.col("reason").isNotNull()).count()
