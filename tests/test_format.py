@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import struct
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,7 +45,8 @@ def test_debug_line(spark):
     assert line == "DEBUG POJO: ID=thm-1, TS=2026-03-02T01:45:38.803890, Temp=27.6, RecordID=12"
 
 
-finite = st.floats(allow_nan=False, allow_infinity=False)
+# Any double but NaN, whose payload bits no text form carries; NaN is checked on its own below.
+finite = st.floats(allow_nan=False)
 texts = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=20)
 times = st.datetimes(min_value=dt.datetime(1000, 1, 1), max_value=dt.datetime(9999, 12, 31))
 longs = st.integers(min_value=-(2**63), max_value=2**63 - 1)
@@ -60,12 +62,21 @@ def test_encode_then_decode_returns_the_readings(spark, rows):
     assert all(r["reason"] is None for r in decoded)
     got = sorted((r["device_id"], r["event_ts"], r["temperature"], r["humidity"], r["record_id"]) for r in decoded)
     want = sorted(rows)
-    assert [g[:2] + (repr(g[2]), repr(g[3]), g[4]) for g in got] == [
-        w[:2] + (repr(w[2]), repr(w[3]), w[4]) for w in want
-    ]
+    def bits(row):
+        return row[:2] + (struct.pack("<d", row[2]), struct.pack("<d", row[3]), row[4])
+
+    assert sorted(map(bits, got)) == sorted(map(bits, want))
 
 
 def test_encoding_writes_nulls(spark):
     df = spark.createDataFrame([(None, None, None, None, None)], READING_SCHEMA)
     value = encode_readings(df).first()[0]
     assert value == '{"device_id":null,"timestamp":null,"temperature":null,"humidity":null,"record_id":null}'
+
+
+def test_nan_survives_encoding(spark):
+    apply_decoder_conf(spark)
+    df = spark.createDataFrame([("d", dt.datetime(2026, 3, 2), float("nan"), 1.0, 1)], READING_SCHEMA)
+    messages = encode_readings(df).select(F.encode("value", "UTF-8").alias("value"))
+    row = decode(messages).first()
+    assert row["reason"] is None and row["temperature"] != row["temperature"]

@@ -57,6 +57,25 @@ def debug_line(
     )
 
 
+def json_number(x: Column) -> Column:
+    """A double as JSON text that parses back to the same bits.
+
+    Spark's double-to-text cast is round-trip exact.  Negative zero gets an
+    exponent so that JSON readers that keep exact decimals still read a signed
+    double; NaN and infinities, which JSON numbers cannot express, are written
+    as the strings the decoder reads back as those values; NULL is ``null``.
+    """
+    text = x.cast("string")
+    return (
+        F.when(x.isNull(), F.lit("null"))
+        .when(F.isnan(x), F.lit('"NaN"'))
+        .when(x == float("inf"), F.lit('"Infinity"'))
+        .when(x == float("-inf"), F.lit('"-Infinity"'))
+        .when(text == "-0.0", F.lit("-0.0E0"))
+        .otherwise(text)
+    )
+
+
 def reading_message(
     device_id: str = "device_id",
     event_ts: str = "event_ts",
@@ -66,14 +85,25 @@ def reading_message(
 ) -> Column:
     """A reading as one JSON object with the five wire keys; NULLs are written as JSON null.
 
-    The timestamp keeps all six fraction digits, and doubles are written in a
-    form that parses back to the same bits.
+    The device id is escaped as JSON requires (Unicode kept), the timestamp
+    keeps all six fraction digits, and doubles are written so that they parse
+    back to the same bits.
     """
-    body = F.struct(
-        F.col(device_id).alias("device_id"),
-        F.date_format(F.col(event_ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-        F.col(temperature).alias("temperature"),
-        F.col(humidity).alias("humidity"),
-        F.col(record_id).alias("record_id"),
+    head = F.to_json(
+        F.struct(
+            F.col(device_id).alias("device_id"),
+            F.date_format(F.col(event_ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    open_head = head.substr(F.lit(1), F.length(head) - 1)
+    return F.concat(
+        open_head,
+        F.lit(',"temperature":'),
+        json_number(F.col(temperature)),
+        F.lit(',"humidity":'),
+        json_number(F.col(humidity)),
+        F.lit(',"record_id":'),
+        F.coalesce(F.col(record_id).cast("string"), F.lit("null")),
+        F.lit("}"),
     )
-    return F.to_json(body, {"ignoreNullFields": "false"})
