@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import MICROS_PER_HOUR, instant_micros, lag_seconds, seconds_between, utc_date
+from tidewater.functions.timecols import instant_micros, lag_seconds, seconds_between, utc_date
 from tidewater.operators.quantiles import exact_median
 from tidewater.operators.sequence import with_running_max_before
 from tidewater.schema import MESSAGE_KEY
 from tidewater.sources.tables import TOPIC
 from tidewater.sources.topic import accepted, decoded_messages
 
+# Width of the arrival-time buckets of the out-of-order scan (ten minutes).
+ARRIVAL_BUCKET_MICROS = 10 * 60 * 1_000_000
+
 # Rank accuracy of the approximate percentiles: rank error at most n / ACCURACY.
 PERCENTILE_ACCURACY = 10_000
 
@@ -62,14 +65,14 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: messages, how many arrived after one with a later event time, and the worst delay.
 
     Arrival order is (broker_ts, partition_no, msg_offset).  The greatest event
-    time among earlier arrivals is a running maximum, computed per broker hour and
-    carried across hours, so a chatty device is spread over many tasks.
+    time among earlier arrivals is a running maximum, computed per ten minutes of broker time
+    and carried across those buckets, so a chatty device is spread over many tasks.
     """
     msgs = accepted(decoded_messages(spark, data_dir, TOPIC)).select(
         "device_id", "event_ts", "broker_ts", *MESSAGE_KEY
     )
     order = [F.col("broker_ts").asc(), F.col("partition_no").asc(), F.col("msg_offset").asc()]
-    bucket = F.floor(instant_micros("broker_ts") / F.lit(MICROS_PER_HOUR))
+    bucket = F.floor(instant_micros("broker_ts") / F.lit(ARRIVAL_BUCKET_MICROS))
     scanned = with_running_max_before(msgs, ["device_id"], order, bucket, "event_ts", "_max_before")
     late = F.col("_max_before") > F.col("event_ts")
     delay = F.when(late, seconds_between(F.col("event_ts"), F.col("_max_before")))

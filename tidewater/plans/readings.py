@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import seconds_between
+from tidewater.functions.timecols import seconds_between, wallclock_micros
 from tidewater.operators.ranking import dense_rank_desc, number_rows
 from tidewater.operators.sequence import (
     with_last_marked_before,
@@ -25,8 +25,14 @@ from tidewater.operators.sequence import (
 from tidewater.schema import READING_COLUMNS
 from tidewater.sources.tables import load_readings
 
-def _hour_bucket(ts: str = "event_ts"):
-    return F.date_trunc("hour", F.col(ts))
+# Width of the event-time buckets that per-device ordered scans work in.  One
+# device may send a third of all readings; ten minutes of it is what one task
+# sorts, and the carried boundary rows stay one row per device and bucket.
+SCAN_BUCKET_MICROS = 10 * 60 * 1_000_000
+
+
+def _scan_bucket(ts: str = "event_ts"):
+    return F.floor(wallclock_micros(ts) / F.lit(SCAN_BUCKET_MICROS))
 
 
 # --- whole-table queries --------------------------------------------------------------------
@@ -283,7 +289,7 @@ def _reading_order():
 
 
 def _with_previous(rows: DataFrame, fields: list[str], k: int) -> DataFrame:
-    return with_previous_rows(rows, ["device_id"], _reading_order(), _hour_bucket(), fields, k=k)
+    return with_previous_rows(rows, ["device_id"], _reading_order(), _scan_bucket(), fields, k=k)
 
 
 def temperature_deltas(readings: DataFrame) -> DataFrame:
@@ -344,7 +350,7 @@ def silences(readings: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
         .distinct()
     )
     scanned = with_previous_rows(
-        times, ["device_id"], [F.col("event_ts").asc()], _hour_bucket(), ["event_ts"], k=1
+        times, ["device_id"], [F.col("event_ts").asc()], _scan_bucket(), ["event_ts"], k=1
     )
     prev = F.when(F.size("prev_rows") > 0, F.element_at("prev_rows", -1)["event_ts"])
     gaps = scanned.select(
@@ -362,7 +368,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
         rows.select("device_id", "event_ts", "temperature"),
         ["device_id"],
         [F.col("event_ts").asc()],
-        _hour_bucket(),
+        _scan_bucket(),
         ["event_ts"],
         k=1,
     )
@@ -375,7 +381,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
         scanned,
         ["device_id"],
         [F.col("event_ts").asc()],
-        _hour_bucket(),
+        _scan_bucket(),
         F.when(starts, F.col("event_ts")),
         "session_start",
     )

@@ -49,9 +49,10 @@ def heavy_hitters(devices: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     One scan counts rows per device with map-side partial aggregation, which
     keeps one counter per device per task however skewed the devices are; the
-    total is summed from those per-device counts, not from a second scan.
+    total is a scalar subquery over the same per-device counts, whose exchange
+    Spark reuses.
     """
-    counts = devices.groupBy("device_id").agg(F.count(F.lit(1)).alias("est_count")).cache()
+    counts = devices.groupBy("device_id").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(min_share) * total)
 
