@@ -52,3 +52,21 @@ def test_last_marked_matches_a_plain_window(spark):
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("i", F.max(mark).over(w).alias("m"))
     assert sorted(got.select("i", "m").collect()) == sorted(want.collect())
+
+
+def test_exact_median_with_a_narrow_bracket(spark):
+    import statistics
+
+    from tidewater.operators.quantiles import median_with_extremes
+
+    random.seed(11)
+    rows = [("hot" if random.random() < 0.7 else f"k{random.randint(0, 5)}", random.choice([random.random(), 0.5]))
+            for _ in range(5000)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    # A tiny accuracy forces the bracketed path even for these small groups.
+    got = {r["k"]: r for r in median_with_extremes(df, ["k"], "v", accuracy=50).collect()}
+    for key in {k for k, _ in rows}:
+        values = [v for k, v in rows if k == key]
+        assert got[key]["median"] == statistics.median(values)
+        assert got[key]["n"] == len(values)
+        assert got[key]["min"] == min(values) and got[key]["max"] == max(values)

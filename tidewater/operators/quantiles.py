@@ -1,51 +1,74 @@
 """Exact per-group medians that do not gather a whole group in one task.
 
 Spark's exact ``median`` keeps every distinct value of a group in one task's
-memory, which fails when one group holds a large share of the rows.  Here an
-approximate percentile (whose rank error is at most ``n / accuracy``) first
-brackets the two middle ranks of every group in a narrow value range; an exact
-count of the values below the range then tells which ranks inside it are the
-middle ones, and only the rows inside the range are sorted.  That is about
-``2 n / accuracy`` rows per group, however large the group.
+memory, which fails when one group holds a large share of the rows.  Here the
+work takes two passes over the input:
+
+1. one aggregation per group gives the count, the extremes and an approximate
+   percentile bracket around the middle (``percentile_approx`` has rank error
+   at most ``n / accuracy``, so the bracket is sure to contain the middle
+   values);
+2. the rows are joined to their group's bracket and one more aggregation
+   counts the values below the bracket and collects only the values inside
+   it, about ``4 n / accuracy`` of them; sorting that short list gives the
+   middle values exactly.
+
+Both aggregations combine partial results before the shuffle, and the join
+to the per-group brackets is broadcast when they are small and split by
+adaptive execution when a group is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
+ACCURACY = 100_000
 
 
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, accuracy: int = ACCURACY
+def median_with_extremes(
+    df: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY
 ) -> DataFrame:
-    """Per group of ``keys``: the median of non-NULL ``value``, interpolating between the middle two."""
+    """Per group of ``keys``: ``n``, ``min``, ``max`` and the exact ``median`` of non-NULL ``value``.
+
+    The median interpolates linearly between the two middle values when ``n`` is even.
+    """
     keys = list(keys)
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
+    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     eps = 2.0 / accuracy
-    bounds = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("_b"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
+    probes = F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps)))
+    summary = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+        F.percentile_approx("_v", probes, accuracy).alias("_b"),
     )
-    # The middle ranks (1-based): lo = floor((n + 1) / 2), hi = ceil((n + 1) / 2).
-    bounds = bounds.select(
+    small = F.col("n") <= 4 * accuracy
+    brackets = summary.select(
         *keys,
-        "_n",
-        F.floor((F.col("_n") + 1) / 2).alias("_rank_lo"),
-        F.ceil((F.col("_n") + 1) / 2).alias("_rank_hi"),
-        # Widen to the extremes when the bracket sits at the edge of the data.
-        F.when(F.col("_n") <= 2 * accuracy, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(F.col("_n") <= 2 * accuracy, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"),
+        F.when(small, F.col("min")).otherwise(F.col("_b")[0]).alias("_lo"),
+        F.when(small, F.col("max")).otherwise(F.col("_b")[1]).alias("_hi"),
+    )
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    located = (
+        rows.join(brackets, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+            F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_inside"),
+        )
     )
-    tagged = rows.join(bounds, keys)
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = inside.join(below, keys).withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-    middle = ranked.where((F.col("_rank") == F.col("_rank_lo")) | (F.col("_rank") == F.col("_rank_hi")))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(out))
+    # Middle ranks (1-based) of n values: floor((n + 1) / 2) and ceil((n + 1) / 2).
+    rank_lo = F.floor((F.col("n") + 1) / 2) - F.col("_below")
+    rank_hi = F.ceil((F.col("n") + 1) / 2) - F.col("_below")
+    median = (F.element_at("_inside", rank_lo.cast("int")) + F.element_at("_inside", rank_hi.cast("int"))) / 2
+    return summary.join(located, keys).select(*keys, "n", "min", "max", median.alias("median"))
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, accuracy: int = ACCURACY
+) -> DataFrame:
+    """Per group of ``keys``: the exact median of non-NULL ``value`` as column ``out``."""
+    return median_with_extremes(df, keys, value, accuracy).select(*keys, F.col("median").alias(out))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timecols import instant_micros, lag_seconds, seconds_between, utc_date
-from tidewater.operators.quantiles import exact_median
+from tidewater.operators.quantiles import median_with_extremes
 from tidewater.operators.sequence import with_running_max_before
 from tidewater.schema import MESSAGE_KEY
 from tidewater.sources.tables import TOPIC
@@ -38,14 +38,13 @@ def late_arrivals(spark: SparkSession, data_dir: str, min_lag_seconds: float = 2
 def arrival_lag_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: messages and minimum, median (interpolated) and maximum arrival lag."""
     lags = _accepted_with_lag(spark, data_dir).select("device_id", "lag_seconds")
-    stats = lags.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.min("lag_seconds").alias("min_lag"),
-        F.max("lag_seconds").alias("max_lag"),
-    )
-    medians = exact_median(lags, ["device_id"], "lag_seconds", "median_lag")
-    return stats.join(medians, "device_id").select(
-        "device_id", "n_messages", "min_lag", "median_lag", "max_lag"
+    stats = median_with_extremes(lags, ["device_id"], "lag_seconds")
+    return stats.select(
+        "device_id",
+        F.col("n").alias("n_messages"),
+        F.col("min").alias("min_lag"),
+        F.col("median").alias("median_lag"),
+        F.col("max").alias("max_lag"),
     )
 
 
