@@ -82,56 +82,74 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def coerce_text(value: Column) -> Column:
-    """Any JSON value as text, the way the decoder reads ``device_id``."""
-    kind = F.schema_of_variant(value)
+def value_kind(value: Column) -> Column:
+    """Spark's type name of a variant value: VOID, BOOLEAN, STRING, BIGINT, DECIMAL(p,s), DOUBLE, OBJECT<...>, ..."""
+    return F.schema_of_variant(value)
+
+
+def value_text(value: Column) -> Column:
+    """A variant value read as text (a string as is, a number or boolean as its text)."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def coerce_text(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
+    """Any JSON value as text, the way the decoder reads ``device_id``.
+
+    ``kind`` and ``text`` may pass :func:`value_kind` and :func:`value_text` of
+    ``value`` when they are already computed.
+    """
+    kind = value_kind(value) if kind is None else kind
+    text = value_text(value) if text is None else text
     return (
         F.when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         # A number written with a fraction or exponent reads as a double's text.
         .when(kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double").cast("string"))
-        .otherwise(F.try_variant_get(value, "$", "string"))
+        .otherwise(text)
     )
 
 
-def _string_is_decoder_non_number(value: Column) -> Column:
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        (F.schema_of_variant(value) == "STRING")
-        & text.rlike(_SPARK_ONLY_NUMERIC_WORD)
-        & ~text.rlike(_DECODER_NUMERIC_WORD)
-    )
+def _string_is_decoder_non_number(kind: Column, text: Column) -> Column:
+    return (kind == "STRING") & text.rlike(_SPARK_ONLY_NUMERIC_WORD) & ~text.rlike(_DECODER_NUMERIC_WORD)
 
 
-def coerce_double(value: Column) -> Column:
+def coerce_double(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Any JSON value as a double, defaulting to 0.0, the way the decoder reads measurements."""
+    kind = value_kind(value) if kind is None else kind
+    text = value_text(value) if text is None else text
     as_double = F.try_variant_get(value, "$", "double")
-    return F.when(_string_is_decoder_non_number(value), F.lit(0.0)).otherwise(
+    return F.when(_string_is_decoder_non_number(kind, text), F.lit(0.0)).otherwise(
         F.coalesce(as_double, F.lit(0.0))
     )
 
 
-def coerce_long(value: Column) -> Column:
+def coerce_long(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Any JSON value as a long, truncated toward zero and defaulting to 0."""
+    kind = value_kind(value) if kind is None else kind
+    text = value_text(value) if text is None else text
     exact = F.try_variant_get(value, "$", "bigint")
     through_double = F.try_variant_get(value, "$", "double").try_cast("bigint")
-    return F.when(_string_is_decoder_non_number(value), F.lit(0).cast("bigint")).otherwise(
+    return F.when(_string_is_decoder_non_number(kind, text), F.lit(0).cast("bigint")).otherwise(
         F.coalesce(exact, through_double, F.lit(0).cast("bigint"))
     )
 
 
-def timestamp_parts(value: Column) -> tuple[Column, Column]:
+def timestamp_parts(
+    value: Column, kind: Column | None = None, text: Column | None = None
+) -> tuple[Column, Column]:
     """(local date-time text, zone suffix text) of a timestamp value, NULLs when unusable."""
-    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    kind = value_kind(value) if kind is None else kind
+    text = value_text(value) if text is None else text
+    text = F.when(kind == "STRING", text)
     matches = text.rlike(TIMESTAMP_PATTERN)
     local = F.when(matches, F.regexp_extract(text, TIMESTAMP_PATTERN, 1))
     suffix = F.when(matches, F.regexp_extract(text, TIMESTAMP_PATTERN, 2))
     return local, suffix
 
 
-def parse_local_timestamp(value: Column) -> Column:
+def parse_local_timestamp(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """A strict ISO-8601 local date-time; any zone is dropped, never applied."""
-    local, _ = timestamp_parts(value)
+    local, _ = timestamp_parts(value, kind, text)
     return F.upper(local).try_cast("timestamp_ntz")
 
 
@@ -180,14 +198,22 @@ def decode(
     looked_up = parsed.select(
         *keep, "_bytes", "_text", "_doc", *[field_value(F.col("_doc"), key).alias(_value(key)) for key in keys]
     )
-    ts_value = F.col(_value("timestamp"))
-    typed = looked_up.select(
+    kinded = looked_up.select(
+        "*",
+        *[value_kind(F.col(_value(key))).alias(f"_k_{key}") for key in keys],
+        *[value_text(F.col(_value(key))).alias(f"_s_{key}") for key in keys],
+    )
+
+    def parts(key: str) -> tuple[Column, Column, Column]:
+        return F.col(_value(key)), F.col(f"_k_{key}"), F.col(f"_s_{key}")
+
+    typed = kinded.select(
         "*",
-        coerce_text(F.col(_value("device_id"))).alias("_device_id"),
-        parse_local_timestamp(ts_value).alias("_event_ts"),
-        coerce_double(F.col(_value("temperature"))).alias("_temperature"),
-        coerce_double(F.col(_value("humidity"))).alias("_humidity"),
-        coerce_long(F.col(_value("record_id"))).alias("_record_id"),
+        coerce_text(*parts("device_id")).alias("_device_id"),
+        parse_local_timestamp(*parts("timestamp")).alias("_event_ts"),
+        coerce_double(*parts("temperature")).alias("_temperature"),
+        coerce_double(*parts("humidity")).alias("_humidity"),
+        coerce_long(*parts("record_id")).alias("_record_id"),
     )
 
     reason = F.when(F.col("_doc").isNull(), F.lit(REASON_MALFORMED))
