@@ -48,6 +48,9 @@ def median_with_extremes(
     small = F.col("n") <= 4 * accuracy
     brackets = summary.select(
         *keys,
+        "n",
+        "min",
+        "max",
         F.when(small, F.col("min")).otherwise(F.col("_b")[0]).alias("_lo"),
         F.when(small, F.col("max")).otherwise(F.col("_b")[1]).alias("_hi"),
     )
@@ -56,6 +59,9 @@ def median_with_extremes(
         rows.join(brackets, keys)
         .groupBy(*keys)
         .agg(
+            F.first("n").alias("n"),
+            F.first("min").alias("min"),
+            F.first("max").alias("max"),
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
             F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_inside"),
         )
@@ -64,7 +70,7 @@ def median_with_extremes(
     rank_lo = F.floor((F.col("n") + 1) / 2) - F.col("_below")
     rank_hi = F.ceil((F.col("n") + 1) / 2) - F.col("_below")
     median = (F.element_at("_inside", rank_lo.cast("int")) + F.element_at("_inside", rank_hi.cast("int"))) / 2
-    return summary.join(located, keys).select(*keys, "n", "min", "max", median.alias("median"))
+    return located.select(*keys, "n", "min", "max", median.alias("median"))
 
 
 def exact_median(

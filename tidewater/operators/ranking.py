@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,7 +21,5 @@ def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
-    """Add ``out`` = 1, 2, ... along ``order`` to a small, already limited result."""
-    from pyspark.sql import Window
-
+    """Add ``out`` = 1, 2, ... along ``order`` to a small, already limited result (top-k)."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))

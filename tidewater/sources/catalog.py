@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.schema import READING_SCHEMA, reading_ddl
+from tidewater.schema import reading_ddl
 
 READINGS_TABLE = "iot_events_iceberg"
 DEFAULT_NAMESPACE = "default"
@@ -124,7 +124,6 @@ def s3a_conf(endpoint: str, access_key: str, secret_key: str, path_style: bool =
 
 
 __all__ = [
-    "READING_SCHEMA",
     "create_table_if_absent",
     "describe_columns",
     "iceberg_catalog_conf",
