@@ -138,3 +138,27 @@ def test_watermarked_windows_are_closed_hours(spark, tiny, lateness):
     assert rows
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 3600 for r in rows)
     assert got.select("device_id", "window_start").distinct().count() == len(rows)
+
+
+def test_partials_fold_and_read_back(spark, odd, tmp_path):
+    """Folding every two batches gives the same answer as counting in one batch job."""
+    from dataclasses import replace
+
+    from tidewater.plans import topic
+    from tidewater.sources.topic import read_landed
+    from tidewater.streaming.delivery import TopicDelivery
+
+    folding = replace(aggregates.REJECTIONS, fold_every=2)
+    location = str(tmp_path / "partials")
+    delivery = TopicDelivery(str(tmp_path / "ledger"), [folding.sink(spark, location)])
+    landed = read_landed(spark, odd, "sensor_messages")
+    # Five batches by offset range, so offsets rise from batch to batch within each partition.
+    offsets = sorted(r[0] for r in landed.select("msg_offset").distinct().collect())
+    edges = [offsets[len(offsets) * i // 5] for i in range(5)] + [offsets[-1] + 1]
+    for batch_id in range(5):
+        in_range = (F.col("msg_offset") >= edges[batch_id]) & (F.col("msg_offset") < edges[batch_id + 1])
+        delivery(landed.where(in_range), batch_id)
+    got = sorted(folding.read(spark, location, 4).collect())
+    want = sorted(topic.rejection_counts_by_reason(spark, odd).select("reason", "n_messages").collect())
+    assert got == want
+    assert (tmp_path / "partials" / "fold-000000000003").exists()

@@ -19,6 +19,8 @@ Three patterns, each restart-safe:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,53 +31,100 @@ from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC
 from tidewater.sources.topic import accepted, decoded_landing, read_landed_stream
-from tidewater.streaming.delivery import Sink, batch_folder, run_delivery
-from tidewater.streaming.ingest import AVAILABLE_NOW, read_batches
+from tidewater.streaming.delivery import Sink, batch_folder, ledger_for, run_delivery
+from tidewater.streaming.ingest import AVAILABLE_NOW
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def partials_sink(location: str, partial) -> Sink:
-    """Write ``partial(new_messages)`` for each batch into that batch's folder."""
+# Every FOLD_EVERY micro-batches the partials so far are combined into one snapshot,
+# so a reader reads one snapshot and fewer than FOLD_EVERY partials.
+FOLD_EVERY = 100
 
-    def write(messages: DataFrame, batch_id: int) -> None:
-        partial(messages).write.mode("overwrite").parquet(batch_folder(location, batch_id))
 
-    return write
+def fold_folder(location: str, batch_id: int) -> str:
+    """The folder of the combined partials of batches ``0..batch_id``."""
+    return f"{location.rstrip('/')}/fold-{batch_id:012d}"
 
 
-# --- rejections per reason --------------------------------------------------------------------
+def _last_fold(batch_id: int, every: int) -> int:
+    """The last batch id at or before ``batch_id`` after which a fold is written (-1 for none)."""
+    return ((batch_id + 1) // every) * every - 1
 
 
-def rejection_partial(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("reason").isNotNull()).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
+def _read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def merge_rejections(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("reason").agg(F.sum("n_messages").cast("bigint").alias("n_messages"))
+@dataclass(frozen=True)
+class PartialAggregate:
+    """A result kept as per-batch partial aggregates.
 
+    ``partial`` turns a batch's new messages into partial rows with ``schema``;
+    ``combine`` merges partial rows into partial rows of the same schema (sums,
+    minima, maxima per key); ``finish`` turns combined partials into the answer.
+    """
 
-# --- accepted messages per device -------------------------------------------------------------
+    partial: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+    schema: str
+    fold_every: int = FOLD_EVERY
+
+    def sink(self, spark: SparkSession, location: str) -> Sink:
+        """Write each batch's partials to its folder, folding every ``fold_every`` batches."""
+
+        def write(messages: DataFrame, batch_id: int) -> None:
+            self.partial(messages).write.mode("overwrite").parquet(batch_folder(location, batch_id))
+            if (batch_id + 1) % self.fold_every == 0:
+                start = batch_id + 1 - self.fold_every
+                paths = [batch_folder(location, i) for i in range(start, batch_id + 1)]
+                if start > 0:
+                    paths.append(fold_folder(location, start - 1))
+                folded = self.combine(_read_parts(spark, paths, self.schema))
+                folded.write.mode("overwrite").parquet(fold_folder(location, batch_id))
+
+        return write
+
+    def read(self, spark: SparkSession, location: str, last_batch: int | None) -> DataFrame:
+        """The answer after batch ``last_batch``: the latest fold plus the partials after it."""
+        if last_batch is None:
+            return self.finish(_read_parts(spark, [], self.schema))
+        fold = _last_fold(last_batch, self.fold_every)
+        paths = [batch_folder(location, i) for i in range(fold + 1, last_batch + 1)]
+        if fold >= 0:
+            paths.append(fold_folder(location, fold))
+        return self.finish(self.combine(_read_parts(spark, paths, self.schema)))
 
 
-def device_count_partial(messages: DataFrame) -> DataFrame:
-    return accepted(messages).groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.max("event_ts").alias("last_event_ts")
-    )
+# --- rejections per reason --------------------------------------------------------------------
+
+REJECTIONS = PartialAggregate(
+    partial=lambda m: m.where(F.col("reason").isNotNull()).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_messages")
+    ),
+    combine=lambda p: p.groupBy("reason").agg(F.sum("n_messages").cast("bigint").alias("n_messages")),
+    finish=lambda p: p,
+    schema="reason string, n_messages bigint",
+)
 
+# --- accepted messages per device -------------------------------------------------------------
 
-def merge_device_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("device_id").agg(
+DEVICE_COUNTS = PartialAggregate(
+    partial=lambda m: accepted(m).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.max("event_ts").alias("last_event_ts")
+    ),
+    combine=lambda p: p.groupBy("device_id").agg(
         F.sum("n_messages").cast("bigint").alias("n_messages"), F.max("last_event_ts").alias("last_event_ts")
-    )
-
+    ),
+    finish=lambda p: p,
+    schema="device_id string, n_messages bigint, last_event_ts timestamp_ntz",
+)
 
 # --- hourly statistics per device ---------------------------------------------------------------
 
 
-def hourly_partial(messages: DataFrame) -> DataFrame:
+def _hourly_partial(messages: DataFrame) -> DataFrame:
     return (
         accepted(messages)
         .groupBy("device_id", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"))
@@ -91,54 +140,72 @@ def hourly_partial(messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_hourly(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("device_id", "window_start").agg(
+def _hourly_combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("device_id", "window_start").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum("n_temperature").alias("_nt"),
-        F.sum("sum_temperature").alias("_st"),
+        F.sum("n_temperature").cast("bigint").alias("n_temperature"),
+        F.sum("sum_temperature").alias("sum_temperature"),
         F.min("min_temperature").alias("min_temperature"),
         F.max("max_temperature").alias("max_temperature"),
-        F.sum("n_humidity").alias("_nh"),
-        F.sum("sum_humidity").alias("_sh"),
+        F.sum("n_humidity").cast("bigint").alias("n_humidity"),
+        F.sum("sum_humidity").alias("sum_humidity"),
     )
-    return merged.select(
+
+
+def _hourly_finish(combined: DataFrame) -> DataFrame:
+    return combined.select(
         "device_id",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "n_rows",
-        F.try_divide("_st", "_nt").alias("avg_temperature"),
+        F.try_divide("sum_temperature", "n_temperature").alias("avg_temperature"),
         "min_temperature",
         "max_temperature",
-        F.try_divide("_sh", "_nh").alias("avg_humidity"),
+        F.try_divide("sum_humidity", "n_humidity").alias("avg_humidity"),
     )
 
 
-def _run_partials(spark: SparkSession, data_dir: str, label: str, partial, merge) -> DataFrame:
+HOURLY_STATS = PartialAggregate(
+    partial=_hourly_partial,
+    combine=_hourly_combine,
+    finish=_hourly_finish,
+    schema=(
+        "device_id string, window_start timestamp_ntz, n_rows bigint, n_temperature bigint, "
+        "sum_temperature double, min_temperature double, max_temperature double, n_humidity bigint, "
+        "sum_humidity double"
+    ),
+)
+
+
+def run_partial_aggregate(
+    spark: SparkSession, data_dir: str, label: str, aggregate: PartialAggregate, max_files_per_trigger=None
+) -> DataFrame:
+    """Run a topic stream into a partial aggregate and return the answer after the last batch."""
     root = new_run_dir(spark, label)
     location = f"{root}/partials"
     query = run_delivery(
-        read_landed_stream(spark, data_dir, TOPIC),
+        read_landed_stream(spark, data_dir, TOPIC, max_files_per_trigger),
         f"{root}/checkpoint",
-        [partials_sink(location, partial)],
+        [aggregate.sink(spark, location)],
         trigger=AVAILABLE_NOW,
     )
     query.awaitTermination()
-    return merge(read_batches(spark, location))
+    return aggregate.read(spark, location, ledger_for(spark, f"{root}/checkpoint").last_batch())
 
 
 def streaming_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of rejected messages per reason, kept while the topic streams."""
-    return _run_partials(spark, data_dir, "rejections", rejection_partial, merge_rejections)
+    return run_partial_aggregate(spark, data_dir, "rejections", REJECTIONS)
 
 
 def streaming_device_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of accepted messages and latest event time per device."""
-    return _run_partials(spark, data_dir, "device_counts", device_count_partial, merge_device_counts)
+    return run_partial_aggregate(spark, data_dir, "device_counts", DEVICE_COUNTS)
 
 
 def streaming_hourly_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device hourly statistics maintained from the stream, late readings included."""
-    return _run_partials(spark, data_dir, "hourly_stats", hourly_partial, merge_hourly)
+    return run_partial_aggregate(spark, data_dir, "hourly_stats", HOURLY_STATS)
 
 
 # --- current reading per device (merge) -------------------------------------------------------

@@ -77,6 +77,14 @@ class OffsetLedger:
             .agg(F.max("high_water").alias("high_water"))
         )
 
+    def last_batch(self) -> int | None:
+        """The last micro-batch whose sinks all finished (None before the first)."""
+        try:
+            entries = self.spark.read.parquet(self.location)
+        except AnalysisException:
+            return None
+        return entries.agg(F.max("batch")).first()[0]
+
     def record(self, batch_id: int, previous: DataFrame, messages: DataFrame) -> None:
         current = messages.groupBy("partition_no").agg(F.max("msg_offset").alias("high_water"))
         marks = (
@@ -127,6 +135,11 @@ class TopicDelivery:
             marks.unpersist()
 
 
+def ledger_for(spark: SparkSession, checkpoint: str) -> OffsetLedger:
+    """The offset ledger kept inside a delivery query's checkpoint folder."""
+    return OffsetLedger(spark, f"{checkpoint.rstrip('/')}/offset_ledger")
+
+
 def run_delivery(
     stream: DataFrame,
     checkpoint: str,
@@ -141,7 +154,7 @@ def run_delivery(
     ``{"availableNow": True}`` to process what is there and stop.  The ledger
     lives inside the checkpoint folder so the two are kept and moved together.
     """
-    delivery = TopicDelivery(f"{checkpoint.rstrip('/')}/offset_ledger", list(sinks), extra or {})
+    delivery = TopicDelivery(ledger_for(stream.sparkSession, checkpoint).location, list(sinks), extra or {})
     writer = (
         stream.writeStream.foreachBatch(delivery)
         .option("checkpointLocation", checkpoint)
