@@ -4,12 +4,13 @@ Three patterns, each restart-safe:
 
 * **Partial aggregates** (counts per reason, per device, per device-hour): each
   micro-batch's new messages are aggregated and written as that batch's
-  partial result; the current answer merges the partials (sums, minima,
-  maxima).  A batch touches only its own keys, late readings update their
-  hour whenever they come, and a replayed batch rewrites its own partial.
-* **Merge into a keyed table** (current reading per device): each batch is
-  merged into the previous version of the table and the table is repointed
-  at the new version.  The merge keeps the newer reading, so merging the
+  partial result; every hundred batches the partials are folded into one
+  snapshot, and the current answer merges the last snapshot with the partials
+  after it (sums, minima, maxima).  A batch touches only its own keys, late
+  readings update their hour whenever they come, and a replayed batch
+  rewrites its own partial.
+* **Merge into a keyed table** (current reading per device): the same layout,
+  where the combine step keeps the newer reading per device, so merging the
   same batch twice changes nothing.
 * **Native stateful operators** where the state is the point: de-duplication
   of readings by content key remembers keys in Spark's state store, and
@@ -18,7 +19,6 @@ Three patterns, each restart-safe:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.timecols import instant_micros, wallclock_micros
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
-from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC
 from tidewater.sources.topic import accepted, decoded_landing, read_landed_stream
 from tidewater.streaming.delivery import Sink, batch_folder, ledger_for, run_delivery
@@ -229,36 +228,28 @@ def newest_per_device(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_sink(spark: SparkSession, table: str, root: str) -> Sink:
-    """Merge each batch into a table keyed by device id; a row is replaced only by a newer reading."""
-
-    def write(messages: DataFrame, batch_id: int) -> None:
-        incoming = accepted(messages).select(*UPSERT_COLUMNS)
-        current = spark.table(table).select(*UPSERT_COLUMNS)
-        merged = newest_per_device(current.unionByName(incoming))
-        version = f"{root}/v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        catalog.replace_contents(spark, table, merged, version)
-
-    return write
+LATEST_READING = PartialAggregate(
+    partial=lambda m: newest_per_device(accepted(m).select(*UPSERT_COLUMNS)),
+    combine=newest_per_device,
+    finish=lambda t: t.select(*READING_COLUMNS, "partition_no", "msg_offset"),
+    schema=(
+        "device_id string, event_ts timestamp_ntz, temperature double, humidity double, record_id bigint, "
+        "broker_ts timestamp, partition_no int, msg_offset bigint"
+    ),
+)
 
 
 def upsert_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a per-device current-reading table up to date from the stream by merging."""
-    root = new_run_dir(spark, "upsert")
-    namespace = f"upsert_{uuid.uuid4().hex[:8]}"
-    catalog.ensure_namespace(spark, namespace, f"{root}/warehouse")
-    table = catalog.qualified(namespace, "latest_reading")
-    ddl = ("device_id STRING, event_ts TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE, record_id BIGINT, "
-           "broker_ts TIMESTAMP, partition_no INT, msg_offset BIGINT")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{root}/v-initial'")
-    query = run_delivery(
-        read_landed_stream(spark, data_dir, TOPIC),
-        f"{root}/checkpoint",
-        [merge_sink(spark, table, root)],
-        trigger=AVAILABLE_NOW,
-    )
-    query.awaitTermination()
-    return spark.table(table).select(*READING_COLUMNS, "partition_no", "msg_offset")
+    """Keep a per-device current-reading table up to date from the stream by merging.
+
+    Each micro-batch writes the newest reading of every device it touched; every
+    hundred batches those are merged into the table's next fold.  A merge keeps
+    the newer reading of a device (greatest event time, then record id, then
+    earliest arrival), so a late, older reading never replaces a newer one, and
+    merging a replayed batch again changes nothing.  Per batch the work is
+    proportional to the batch, not to the number of devices.
+    """
+    return run_partial_aggregate(spark, data_dir, "upsert", LATEST_READING)
 
 
 # --- native stateful operators ------------------------------------------------------------------
