@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.format import debug_line
 from tidewater.schema import MESSAGE_KEY, READING_COLUMNS
-from tidewater.session import new_run_dir
+from tidewater.session import new_run_dir, work_root
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
 from tidewater.sources.topic import accepted, read_landed_stream
@@ -198,15 +198,16 @@ def debug_format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ensure_named_table(spark: SparkSession, data_dir: str) -> str:
-    """Run ingest into the namespace ``default`` under the table name ``iot_events_iceberg``."""
+    """Ingest into ``default.iot_events_iceberg``, the readings table under its published name.
+
+    The table has one lasting folder and one lasting checkpoint under the
+    shared working folder, so running this again appends only messages not
+    yet delivered, and ensuring the table again keeps its rows.
+    """
     name = catalog.qualified(catalog.DEFAULT_NAMESPACE, catalog.READINGS_TABLE)
-    root = new_run_dir(spark, "named")
-    location = f"{root}/table"
-    exists = spark.catalog.tableExists(name)
-    if exists:
-        location = catalog.table_location(spark, name)
+    root = f"{work_root(spark)}/tidewater/{catalog.READINGS_TABLE}"
+    location = catalog.table_location(spark, name) if spark.catalog.tableExists(name) else f"{root}/table"
     ingest_once(spark, data_dir, TOPIC, name, location, f"{root}/checkpoint")
-    # Ensuring the table a second time keeps it and its rows.
     catalog.create_table_if_absent(spark, name, location)
     return name
 
