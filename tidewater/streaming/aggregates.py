@@ -20,6 +20,7 @@ Three patterns, each restart-safe:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,33 @@ from tidewater.streaming.ingest import AVAILABLE_NOW
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def stateful_start(spark: SparkSession, large_state: bool):
+    """Settings for starting a stateful streaming query, restored once it has started.
+
+    The number of state partitions (fixed for the life of a checkpoint) follows
+    the cluster's parallelism rather than the session's batch shuffle setting.
+    State that grows without bound (``large_state``) lives in RocksDB, on disk;
+    state bounded by a watermark stays in the default in-memory store, which
+    commits faster.  A started query keeps a copy of the session's settings,
+    so restoring them does not affect it.
+    """
+    conf = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if large_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # Every FOLD_EVERY micro-batches the partials so far are combined into one snapshot,
 # so a reader reads one snapshot and fewer than FOLD_EVERY partials.
 FOLD_EVERY = 100
@@ -267,18 +295,18 @@ def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, so a restart appends no key twice; loader copies and producer
     retries share the key and collapse with it.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     root = new_run_dir(spark, "stream_dedup")
     readings = accepted(_decoded_stream(spark, data_dir)).select(*READING_COLUMNS)
-    query = (
+    writer = (
         readings.dropDuplicates(["device_id", "event_ts", "record_id"])
         .writeStream.format("parquet")
         .option("path", f"{root}/table")
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(**AVAILABLE_NOW)
-        .start()
     )
+    with stateful_start(spark, large_state=True):
+        query = writer.start()
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
 
@@ -291,7 +319,6 @@ def windowed_stats_with_watermark(
     Event time is the reading's wall-clock time taken as UTC.  Loader copies share
     their event time, so they are removed within the same watermark.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     root = new_run_dir(spark, "windowed")
     msgs = accepted(_decoded_stream(spark, data_dir)).withColumn(
         "event_time", F.timestamp_micros(wallclock_micros("event_ts"))
@@ -314,13 +341,14 @@ def windowed_stats_with_watermark(
             "n_rows", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
         )
     )
-    query = (
+    writer = (
         stats.writeStream.format("parquet")
         .option("path", f"{root}/table")
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(**AVAILABLE_NOW)
-        .start()
     )
+    with stateful_start(spark, large_state=False):
+        query = writer.start()
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
