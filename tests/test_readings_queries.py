@@ -1,4 +1,4 @@
-"""Readings-table queries agree with their reference SQL on the test tables."""
+"""Readings-table queries agree with their expected-result SQL on the test tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     expected = duckdb_result(sql, data_dir, ["device_readings"])
     assert_same_rows(job(spark, data_dir), expected, rel=1e-9, abs_tol=1e-9)

@@ -1,4 +1,4 @@
-"""Topic questions agree with reference SQL over a plainly decoded copy of the topic."""
+"""Topic questions agree with expected-result SQL over a plainly decoded copy of the topic."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def connection(data_dir: str):
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     expected = connection(data_dir).execute(sql).fetchdf()
     assert_same_rows(job(spark, data_dir), expected, rel=1e-9, abs_tol=1e-6)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the readings-table queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the readings-table queries, used to test them.
 
 Each constant is a plain SQL statement over a view named ``device_readings``
 and states what the query of the same purpose in :mod:`tidewater.plans.readings`

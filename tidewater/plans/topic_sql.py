@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for topic queries that need no decoding, used to test them.
+"""Expected-result SQL (DuckDB dialect) for topic queries that need no decoding, used to test them.
 
 Each constant runs over a view named ``sensor_messages``.
 """
