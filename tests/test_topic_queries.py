@@ -29,6 +29,7 @@ CASES = [
     (topic.offset_gaps, topic_sql.MISSING_OFFSET_RUNS),
     (topic.duplicate_offset_copies, topic_sql.LOADER_COPIES),
     (topic.producer_retry_duplicates, topic_sql.IDENTICAL_PAYLOAD_GROUPS),
+    (arrivals.device_clock_offsets, topic_sql.CLOCK_OFFSET_PER_DEVICE),
 ]
 
 _DECODED = {}

@@ -80,3 +80,25 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(late).alias("n_out_of_order"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: the median of event time minus broker time, and the whole-hour UTC offset it suggests.
+
+    Devices report their local wall-clock time, often without a zone.  Delivery
+    normally takes about a second, so the median difference between a device's
+    event time (read as UTC) and the broker's time is its clock's offset from
+    UTC; rounding it to whole hours gives the zone the device most likely runs
+    in.  The median ignores clock resets and offline uploads as long as they are
+    a minority of the device's messages.
+    """
+    offsets = _accepted_with_lag(spark, data_dir).select(
+        "device_id", (-F.col("lag_seconds")).alias("offset_seconds")
+    )
+    stats = median_with_extremes(offsets, ["device_id"], "offset_seconds")
+    return stats.select(
+        "device_id",
+        F.col("n").alias("n_messages"),
+        F.col("median").alias("median_offset_seconds"),
+        F.round(F.col("median") / 3600.0).cast("int").alias("utc_offset_hours"),
+    )

@@ -134,3 +134,9 @@ SELECT json_key, count(*) AS n_messages, min(broker_ts) AS first_seen
 FROM (SELECT broker_ts, unnest(json_keys) AS json_key FROM decoded_messages WHERE json_keys IS NOT NULL)
 GROUP BY 1
 """
+
+CLOCK_OFFSET_PER_DEVICE = f"""
+SELECT device_id, count(*) AS n_messages, quantile_cont(-{_LAG}, 0.5) AS median_offset_seconds,
+       CAST(round(quantile_cont(-{_LAG}, 0.5) / 3600.0) AS INTEGER) AS utc_offset_hours
+FROM decoded_messages WHERE reason IS NULL GROUP BY device_id
+"""
