@@ -162,3 +162,29 @@ def test_partials_fold_and_read_back(spark, odd, tmp_path):
     want = sorted(topic.rejection_counts_by_reason(spark, odd).select("reason", "n_messages").collect())
     assert got == want
     assert (tmp_path / "partials" / "fold-000000000003").exists()
+
+
+def test_watermarked_windows_equal_closed_hours_of_the_batch_stats(spark, odd):
+    """With the whole landing in one micro-batch nothing is late; only hours that end
+    at or before the watermark (latest event time minus the lateness) are emitted."""
+    import datetime as dt
+
+    from tidewater.plans import readings
+
+    table = ingest.ingest_topic_to_table(spark, odd)
+    hourly = readings.device_hour_stats(table).toPandas()
+    latest = table.agg(F.max("event_ts")).first()[0]
+    watermark = latest - dt.timedelta(hours=2)
+    expected = hourly[hourly["window_end"] <= watermark]
+    got = aggregates.windowed_stats_with_watermark(spark, odd, "2 hours")
+    assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
+    assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
+
+
+def test_replay_scan_and_ensure_jobs(spark, tiny):
+    landed = spark.read.parquet(f"{tiny}/sensor_messages.parquet")
+    replayed = ingest.stream_replay_earliest(spark, tiny)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, landed.collect()))
+    expected = _accepted_readings(f"{tiny}/sensor_messages.parquet")
+    assert_same_rows(ingest.table_scan(spark, tiny), expected)
+    assert_same_rows(ingest.create_table_if_absent(spark, tiny), expected)

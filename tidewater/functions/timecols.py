@@ -54,3 +54,13 @@ def lag_seconds(broker_ts: Column | str, event_ts: Column | str) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Fractional seconds from one zoneless time to another, microsecond exact."""
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def utc_wallclock_instant(ts: Column | str) -> Column:
+    """A zoneless time as the instant with that wall-clock time in UTC (for watermarks)."""
+    return F.timestamp_micros(wallclock_micros(ts))
+
+
+def utc_wallclock(instant: Column | str) -> Column:
+    """The zoneless UTC wall-clock time of an instant, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", instant_micros(instant), _epoch_ntz())

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import instant_micros, wallclock_micros
+from tidewater.functions.timecols import instant_micros, utc_wallclock, utc_wallclock_instant
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
@@ -320,9 +320,7 @@ def windowed_stats_with_watermark(
     their event time, so they are removed within the same watermark.
     """
     root = new_run_dir(spark, "windowed")
-    msgs = accepted(_decoded_stream(spark, data_dir)).withColumn(
-        "event_time", F.timestamp_micros(wallclock_micros("event_ts"))
-    )
+    msgs = accepted(_decoded_stream(spark, data_dir)).withColumn("event_time", utc_wallclock_instant("event_ts"))
     stats = (
         msgs.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
@@ -336,8 +334,8 @@ def windowed_stats_with_watermark(
         )
         .select(
             "device_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            utc_wallclock("w.start").alias("window_start"),
+            utc_wallclock("w.end").alias("window_end"),
             "n_rows", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
         )
     )
