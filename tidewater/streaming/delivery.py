@@ -129,7 +129,8 @@ class TopicDelivery:
         try:
             for sink in self.sinks:
                 sink(fresh, batch_id)
-            ledger.record(batch_id, marks, batch.select(*MESSAGE_KEY))
+            # Messages at or below a mark cannot raise it, so the new ones give the new marks.
+            ledger.record(batch_id, marks, fresh.select(*MESSAGE_KEY))
         finally:
             fresh.unpersist()
             marks.unpersist()
