@@ -19,7 +19,8 @@ def _rows(n=3000, seed=7):
     rows = []
     for i in range(n):
         # One key holds most rows, as a chatty device would.
-        key = "hot" if random.random() < 0.6 else f"k{random.randint(0, 20)}"
+        # A NULL key forms its own group.
+        key = "hot" if random.random() < 0.6 else random.choice([None, f"k{random.randint(0, 20)}"])
         rows.append((key, random.randint(0, 500), random.choice([None, random.random()]), i))
     return rows
 

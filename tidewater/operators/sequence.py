@@ -6,7 +6,7 @@ time among earlier arrivals" are ordered scans per key.  A plain window
 that sends a third of all messages would make one task sort a third of the data.
 
 The scans here cut each key's ordered sequence into buckets of a column that
-rises with the order (an hour of event time, a range of offsets).  Windows run
+rises with the order (ten minutes of event time, a range of offsets).  Windows run
 per ``(key, bucket)``; what a bucket needs from the buckets before it (its last
 rows, or a running maximum) is carried over by a second, tiny window over one
 row per ``(key, bucket)``.  A hot key is spread over as many tasks as it has
@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 BUCKET = "_scan_bucket"
 
 
+def _join_carried(rows: DataFrame, carried: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Attach per-(key, bucket) carried columns to the rows; NULL keys match NULL keys."""
+    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*keys, BUCKET)]
+    joined = rows.alias("r").join(carried.alias("c"), on, "left")
+    return joined.select("r.*", *[F.col(f"c.{c}").alias(c) for c in columns])
+
+
 def last_n(arr: Column, n: int) -> Column:
     """The last ``n`` elements of an array (all of it when shorter)."""
     return F.when(F.size(arr) <= n, arr).otherwise(F.slice(arr, F.size(arr) - n + 1, F.lit(n)))
@@ -40,7 +47,7 @@ def with_previous_rows(
     """Add ``out``: the ``fields`` of up to ``k`` rows just before each row, oldest first.
 
     Rows are ordered per ``keys`` by ``order``.  ``bucket`` must not decrease
-    along that order (for instance the hour of the first order column); rows of
+    along that order (for instance a time bucket of the first order column); rows of
     one ``(key, bucket)`` are scanned together in one task.
     """
     keys = list(keys)
@@ -70,7 +77,7 @@ def with_previous_rows(
         last_n(F.flatten(F.collect_list("_tail").over(earlier)), k).alias("_carried"),
     )
 
-    joined = rows.join(carried, on=[*keys, BUCKET], how="left")
+    joined = _join_carried(rows, carried, keys, ["_carried"])
     # An empty array of the right element type for buckets with nothing before them.
     none_before = F.filter(F.col("_prev_in_bucket"), lambda _: F.lit(False))
     prev = last_n(F.concat(F.coalesce(F.col("_carried"), none_before), F.col("_prev_in_bucket")), k)
@@ -94,7 +101,7 @@ def with_running_max_before(
     per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, BUCKET, F.max("_bucket_max").over(earlier).alias("_carried_max"))
-    joined = rows.join(carried, on=[*keys, BUCKET], how="left")
+    joined = _join_carried(rows, carried, keys, ["_carried_max"])
     return joined.withColumn(out, F.greatest("_max_in_bucket", "_carried_max")).drop(
         "_max_in_bucket", "_carried_max", BUCKET
     )
@@ -125,7 +132,7 @@ def with_last_marked_before(
     per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max("_mark").alias("_bucket_last"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, BUCKET, F.max("_bucket_last").over(earlier).alias("_carried"))
-    joined = rows.join(carried, on=[*keys, BUCKET], how="left")
+    joined = _join_carried(rows, carried, keys, ["_carried"])
     return joined.withColumn(out, F.coalesce("_last_in_bucket", "_carried")).drop(
         "_mark", "_last_in_bucket", "_carried", BUCKET
     )
