@@ -42,13 +42,16 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_counts(messages: DataFrame) -> DataFrame:
-    """Rejected messages per reason and their share of all messages."""
-    total = messages.select(F.count(F.lit(1))).scalar()
-    return (
-        messages.where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n_messages"))
-        .withColumn("share", _share(F.col("n_messages"), total))
+    """Rejected messages per reason and their share of all messages.
+
+    One aggregation counts every outcome (accepted messages form the NULL
+    reason); the total is summed from those few counts, whose exchange Spark
+    reuses, so the topic is decoded once.
+    """
+    counts = messages.groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages"))
+    total = counts.select(F.sum("n_messages")).scalar()
+    return counts.where(F.col("reason").isNotNull()).withColumn(
+        "share", _share(F.col("n_messages"), total)
     )
 
 
