@@ -268,8 +268,9 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
 def silent_devices(readings: DataFrame, silence_hours: float = 24.0) -> DataFrame:
     """Devices silent for more than ``silence_hours`` before the newest reading in the table."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
-    newest = rows.select(F.max("event_ts")).scalar()
     last = rows.groupBy("device_id").agg(F.max("event_ts").alias("last_ts"))
+    # The newest reading overall is the newest of the per-device ones (one scan, reused).
+    newest = last.select(F.max("last_ts")).scalar()
     hours = seconds_between(F.col("last_ts"), newest) / F.lit(3600.0)
     return last.select("device_id", "last_ts", hours.alias("hours_silent")).where(
         F.col("hours_silent") > silence_hours
