@@ -151,3 +151,28 @@ def test_accepted_plus_rejected_is_all_messages(spark, odd):
     n = decoded.count()
     assert decoded.where(F.col("reason").isNull()).count() + decoded.where(F.col("reason").isNotNull()).count() == n
     assert n == decoded.select("partition_no", "msg_offset").distinct().count()
+
+
+def test_streaming_decode_equals_batch_decode(spark, tmp_path):
+    """The edge cases give the same rows when decoded from a stream as from a batch."""
+    from tidewater.sources.topic import decoded_landing
+
+    apply_decoder_conf(spark)
+    texts = [with_field(key, raw) for key, raw, _, _ in FIELD_CASES] + [t for t, _ in MESSAGE_CASES]
+    rows = [(0, i, None if t is None else t.encode("utf-8")) for i, t in enumerate(texts)]
+    landed = spark.createDataFrame(rows, "partition_no int, msg_offset bigint, value binary").withColumn(
+        "broker_ts", F.current_timestamp()
+    ).select("partition_no", "msg_offset", "broker_ts", "value")
+    landed.write.parquet(str(tmp_path / "landing"))
+
+    batch = decoded_landing(spark.read.parquet(str(tmp_path / "landing"))).drop("broker_ts")
+    stream = spark.readStream.schema(landed.schema).parquet(str(tmp_path / "landing"))
+    query = (
+        decoded_landing(stream).drop("broker_ts")
+        .writeStream.format("memory").queryName("decoded_edge_cases")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    streamed = spark.table("decoded_edge_cases")
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    assert streamed.count() == len(texts)
