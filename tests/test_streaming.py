@@ -188,3 +188,19 @@ def test_replay_scan_and_ensure_jobs(spark, tiny):
     expected = _accepted_readings(f"{tiny}/sensor_messages.parquet")
     assert_same_rows(ingest.table_scan(spark, tiny), expected)
     assert_same_rows(ingest.create_table_if_absent(spark, tiny), expected)
+
+
+def test_streamed_sessions_equal_closed_batch_sessions(spark, odd):
+    """With the whole landing in one micro-batch, the emitted sessions are the batch
+    sessions that ended at least one gap before the watermark."""
+    import datetime as dt
+
+    from tidewater.plans import readings
+
+    table = ingest.ingest_topic_to_table(spark, odd)
+    batch = readings.sessions(table).toPandas()
+    latest = table.agg(F.max("event_ts")).first()[0]
+    watermark = latest - dt.timedelta(hours=2)
+    expected = batch[batch["session_end"] + dt.timedelta(minutes=30) <= watermark]
+    got = aggregates.streaming_device_sessions(spark, odd)
+    assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)

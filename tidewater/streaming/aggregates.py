@@ -350,3 +350,41 @@ def windowed_stats_with_watermark(
         query = writer.start()
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
+
+
+def streaming_device_sessions(
+    spark: SparkSession, data_dir: str, gap: str = "30 minutes", lateness: str = "2 hours"
+) -> DataFrame:
+    """Per-device activity sessions from the stream, emitted once a session can no longer grow.
+
+    A session is a run of readings each less than ``gap`` after the one before;
+    Spark's session windows merge readings as they arrive, and a session is
+    written once the watermark (latest event time minus ``lateness``) passes
+    its end.  Readings later than the watermark are dropped.  Loader copies
+    share their event time and are removed within the same watermark.
+    """
+    root = new_run_dir(spark, "sessions")
+    msgs = accepted(_decoded_stream(spark, data_dir)).withColumn("event_time", utc_wallclock_instant("event_ts"))
+    sessions = (
+        msgs.withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
+        .groupBy("device_id", F.session_window("event_time", gap).alias("s"))
+        .agg(
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg("temperature").alias("avg_temperature"),
+        )
+        .select("device_id", "session_start", "session_end", "n_rows", "avg_temperature")
+    )
+    writer = (
+        sessions.writeStream.format("parquet")
+        .option("path", f"{root}/table")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .outputMode("append")
+        .trigger(**AVAILABLE_NOW)
+    )
+    with stateful_start(spark, large_state=False):
+        query = writer.start()
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table")
