@@ -121,11 +121,6 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.where(F.col("reason").isNull())
 
 
-def payload_bytes(value: str = "value"):
-    """Payload length in bytes, 0 for a NULL payload."""
-    return F.coalesce(F.octet_length(F.col(value)), F.lit(0)).cast("bigint")
-
-
 __all__ = [
     "accepted",
     "decoded_landing",
@@ -133,7 +128,6 @@ __all__ = [
     "distinct_messages",
     "from_kafka_columns",
     "kafka_options",
-    "payload_bytes",
     "payload_text",
     "read_landed",
     "read_landed_stream",
