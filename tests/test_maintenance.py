@@ -95,3 +95,20 @@ def test_as_of_and_rollback(spark, request, folder):
     assert_same_rows(as_of, first_run.toPandas())
     rolled = ingest.rollback_table_to_snapshot(spark, data_dir)
     assert_same_rows(rolled, first_run.toPandas())
+
+
+def test_exported_messages_decode_to_the_stored_readings(spark, odd):
+    from tidewater.functions.decode import decode
+    from tidewater.session import apply_decoder_conf
+
+    apply_decoder_conf(spark)
+    exported = maintenance.export_readings_to_topic(spark, odd)
+    readings = load_readings(spark, odd)
+    assert exported.count() == readings.count()
+    decoded = decode(exported.select(F.encode("value", "UTF-8").alias("value")))
+    complete = readings.dropna()
+    got = decoded.where(F.col("reason").isNull()).select(*complete.columns)
+    # Rows with NULLs encode NULL as JSON null; only complete rows must round-trip.
+    assert sorted(map(repr, got.join(complete.distinct(), complete.columns, "left_semi").collect())) == sorted(
+        map(repr, complete.collect())
+    )
