@@ -32,3 +32,14 @@ def test_filters_reach_the_scan(spark, tiny):
     plan = _plan(readings.hottest_readings_top_k(spark, tiny))
     assert "PushedFilters: [IsNotNull(temperature)]" in plan
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "limit" in plan.lower()
+
+
+def test_per_device_scans_never_window_a_whole_device(spark, tiny):
+    """Windows over the readings are keyed by device and time bucket; the only window keyed by
+    the device alone runs over one carried row per bucket, ordered by the bucket."""
+    import re
+
+    for job in (readings.reading_deltas, readings.moving_avg_temperature, readings.device_sessions):
+        specs = re.findall(r"windowspecdefinition\(([^)]*)\)", _plan(job(spark, tiny)))
+        assert specs
+        assert all("_scan_bucket" in spec for spec in specs), specs
