@@ -35,3 +35,28 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared working folder."""
     return f"{work_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per scan split: large enough to keep task
+# overhead low, small enough to sort and aggregate in executor memory with spill.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+SCAN_SPLIT_BYTES = 512 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per 256 MB of input (at least two
+    waves of tasks) and adaptive execution coalesces them when aggregation
+    shrinks the data and splits skewed join partitions.  At 100 TB this gives
+    about 400,000 shuffle partitions before coalescing.
+    """
+    partitions = max(2 * cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
+    }
