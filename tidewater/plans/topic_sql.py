@@ -1,13 +1,14 @@
 """Expected-result SQL (DuckDB dialect) for topic queries that need no decoding, used to test them.
 
-Each constant runs over a view named ``sensor_messages``.
+Each constant runs over a view named ``sensor_messages``.  Broker times are
+returned as UTC wall-clock timestamps.
 """
 
 PARTITION_OFFSET_SUMMARY = """
 SELECT partition_no, count(*) AS n_rows, count(DISTINCT msg_offset) AS n_messages,
        min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
        max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing_offsets,
-       min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+       min(broker_ts) AT TIME ZONE 'UTC' AS first_broker_ts, max(broker_ts) AT TIME ZONE 'UTC' AS last_broker_ts
 FROM sensor_messages GROUP BY partition_no
 """
 
@@ -20,7 +21,7 @@ FROM p WHERE b > a + 1
 """
 
 LOADER_COPIES = """
-SELECT partition_no, msg_offset, min(broker_ts) AS broker_ts, count(*) AS n_copies
+SELECT partition_no, msg_offset, min(broker_ts) AT TIME ZONE 'UTC' AS broker_ts, count(*) AS n_copies
 FROM sensor_messages GROUP BY partition_no, msg_offset HAVING count(*) >= 2
 """
 
