@@ -7,7 +7,8 @@ from tidewater.sources.topic import from_kafka_columns, kafka_options
 
 
 def test_kafka_reads_from_the_earliest_offset():
-    opts = kafka_options("broker:9092", "iot-events", min_partitions=64)
+    opts = kafka_options("broker:9092", "iot-events", min_partitions=64, max_offsets_per_trigger=5_000_000)
+    assert opts["maxOffsetsPerTrigger"] == "5000000"
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
     assert opts["subscribe"] == "iot-events"
     assert opts["startingOffsets"] == "earliest"

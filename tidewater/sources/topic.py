@@ -60,11 +60,14 @@ def kafka_options(
     group_id_prefix: str = "tidewater",
     starting_offsets: str = "earliest",
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` that read a topic from its start.
 
     No watermark is applied downstream, so every message counts however late.
-    ``min_partitions`` splits large topic partitions over more tasks.
+    ``min_partitions`` splits large topic partitions over more tasks, and
+    ``max_offsets_per_trigger`` bounds a micro-batch, so replaying a long
+    backlog runs as a series of batches of known size rather than one.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -75,6 +78,8 @@ def kafka_options(
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
 
 
