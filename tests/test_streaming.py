@@ -204,3 +204,31 @@ def test_streamed_sessions_equal_closed_batch_sessions(spark, odd):
     expected = batch[batch["session_end"] + dt.timedelta(minutes=30) <= watermark]
     got = aggregates.streaming_device_sessions(spark, odd)
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
+
+
+def test_ingest_over_many_micro_batches(spark, odd, tmp_path):
+    """Landing files read one per micro-batch give the same table as one big batch."""
+    from tidewater.sources.topic import read_landed, read_landed_stream
+
+    landing = tmp_path / "landing"
+    landed = read_landed(spark, odd, "sensor_messages")
+    offsets = sorted(r[0] for r in landed.select("msg_offset").distinct().collect())
+    edges = [offsets[len(offsets) * i // 4] for i in range(4)] + [offsets[-1] + 1]
+    for i in range(4):
+        part = landed.where((F.col("msg_offset") >= edges[i]) & (F.col("msg_offset") < edges[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(str(landing / "sensor_messages.parquet"))
+    # A loader copy of the first file's messages lands again at the end.
+    first = landed.where(F.col("msg_offset") < edges[1]).limit(50)
+    first.coalesce(1).write.mode("append").parquet(str(landing / "sensor_messages.parquet"))
+
+    stream = read_landed_stream(spark, str(landing), "sensor_messages", max_files_per_trigger=1)
+    table = "default.many_batches_check"
+    try:
+        query = ingest.start_ingest(
+            spark, stream, table, str(tmp_path / "table"), str(tmp_path / "checkpoint"), ingest.AVAILABLE_NOW
+        )
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] >= 4
+        assert_same_rows(spark.table(table), _accepted_readings(f"{odd}/sensor_messages.parquet"))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
