@@ -55,7 +55,21 @@ def test_partitioned_copy_round_trips(spark, odd, tmp_path):
     assert_same_rows(out, expected, rel=0, abs_tol=0)
     folders = {p.name for p in (tmp_path / "by_day").iterdir() if p.name.startswith("event_date=")}
     assert "event_date=__HIVE_DEFAULT_PARTITION__" in folders
-    assert maintenance.write_partitioned_by_day(readings, str(tmp_path / "by_day")).count() == readings.count()
+    with pytest.raises(Exception):
+        maintenance.write_partitioned_by_day(readings, str(tmp_path / "by_day"))
+
+
+def test_republishing_replaces_the_partitioned_copy(spark, odd, tmp_path):
+    readings = load_readings(spark, odd)
+    view = "default.readings_by_day_check"
+    try:
+        maintenance.publish_partitioned_by_day(spark, readings, view, str(tmp_path))
+        again = maintenance.publish_partitioned_by_day(spark, readings, view, str(tmp_path))
+        assert again.count() == readings.count()
+        day = again.where(F.col("event_date") == F.lit("2026-03-10").cast("date"))
+        assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
 
 
 def test_backfill_adds_missing_keys_once(spark, odd):

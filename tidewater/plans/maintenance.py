@@ -56,24 +56,40 @@ def with_event_date(readings: DataFrame) -> DataFrame:
 
 
 def write_partitioned_by_day(readings: DataFrame, path: str) -> DataFrame:
-    """Write readings to ``path`` with one folder per event date, replacing earlier output.
+    """Write readings to the new folder ``path`` with one sub-folder per event date.
 
     A range partitioning on (event_date, device_id) gives each task a slice of
     one or a few days, so every task writes few files and a busy day is split
-    over several tasks rather than landing in one.
+    over several tasks rather than landing in one.  ``path`` must not exist yet.
     """
     spark = readings.sparkSession
     dated = with_event_date(readings)
-    dated.repartitionByRange("event_date", "device_id").write.mode("overwrite").option(
+    dated.repartitionByRange("event_date", "device_id").write.mode("errorifexists").option(
         "maxRecordsPerFile", ROWS_PER_FILE
     ).partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select(*READING_COLUMNS, "event_date")
 
 
+def publish_partitioned_by_day(spark: SparkSession, readings: DataFrame, view: str, base: str) -> DataFrame:
+    """Write a new day-partitioned copy under ``base`` and point the catalog view ``view`` at it.
+
+    A rerun writes another copy and replaces the view in one catalog operation,
+    so readers switch from the earlier output to the new one atomically and a
+    reader of one day still scans only that day's folder.
+    """
+    folder = f"{base.rstrip('/')}/by_day-{uuid.uuid4().hex[:12]}"
+    write_partitioned_by_day(readings, folder)
+    columns = ", ".join([*READING_COLUMNS, "event_date"])
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{folder}`")
+    return spark.table(view)
+
+
 def write_readings_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the readings table partitioned by event date and read the written folder back."""
-    path = f"{new_run_dir(spark, 'by_day')}/readings"
-    return write_partitioned_by_day(load_readings(spark, data_dir), path)
+    """Publish the readings table partitioned by event date and read it back."""
+    root = new_run_dir(spark, "by_day")
+    namespace = f"by_day_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_namespace(spark, namespace, f"{root}/warehouse")
+    return publish_partitioned_by_day(spark, load_readings(spark, data_dir), f"{namespace}.readings_by_day", root)
 
 
 # --- rewrites of a catalog table ---------------------------------------------------------------------

@@ -31,7 +31,7 @@ from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
 from tidewater.sources.topic import accepted, decoded_landing, read_landed_stream
-from tidewater.streaming.delivery import Sink, batch_folder, ledger_for, run_delivery
+from tidewater.streaming.delivery import Sink, batch_folder, ledger_for, run_delivery, write_batch
 from tidewater.streaming.ingest import AVAILABLE_NOW
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,14 +102,14 @@ class PartialAggregate:
         """Write each batch's partials to its folder, folding every ``fold_every`` batches."""
 
         def write(messages: DataFrame, batch_id: int) -> None:
-            self.partial(messages).write.mode("overwrite").parquet(batch_folder(location, batch_id))
+            write_batch(self.partial(messages), batch_folder(location, batch_id))
             if (batch_id + 1) % self.fold_every == 0:
                 start = batch_id + 1 - self.fold_every
                 paths = [batch_folder(location, i) for i in range(start, batch_id + 1)]
                 if start > 0:
                     paths.append(fold_folder(location, start - 1))
                 folded = self.combine(_read_parts(spark, paths, self.schema))
-                folded.write.mode("overwrite").parquet(fold_folder(location, batch_id))
+                write_batch(folded, fold_folder(location, batch_id))
 
         return write
 

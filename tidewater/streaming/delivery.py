@@ -13,11 +13,11 @@ which
 3. hands the remaining messages to each sink, and
 4. records the new marks.
 
-Every sink writes its part of batch ``N`` into a folder named for ``N``,
-replacing whatever an earlier attempt of the same batch left there.  If the
-job dies after a sink wrote but before the checkpoint committed, the batch is
-replayed with the same input and the same marks (those of batches before
-``N``), so it rewrites the same rows: each message lands once.
+Every sink writes its part of batch ``N`` into a folder named for ``N``
+(:func:`write_batch`).  If the job dies after a sink wrote but before the
+checkpoint committed, the batch is replayed with the same input and the same
+marks (those of batches before ``N``): a completed folder is kept, an
+incomplete one is written again, so each message lands once.
 """
 
 from __future__ import annotations
@@ -41,6 +41,26 @@ def batch_folder(location: str, batch_id: int) -> str:
     return f"{location.rstrip('/')}/batch-{batch_id:012d}"
 
 
+def batch_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a completed write left this folder (Spark's ``_SUCCESS`` marker is there)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_batch(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's output into its own folder, once.
+
+    If a completed earlier attempt of the same batch wrote the folder, it is
+    kept as it is: the replay would write the same rows.  Only a folder that a
+    failed attempt of this batch left incomplete is written over.
+    """
+    if not batch_written(df.sparkSession, folder):
+        df.write.mode("overwrite").format(fmt).save(folder)
+
+
 class OffsetLedger:
     """Per topic partition, the greatest offset delivered up to each micro-batch.
 
@@ -92,7 +112,7 @@ class OffsetLedger:
             .groupBy("partition_no")
             .agg(F.max("high_water").alias("high_water"))
         )
-        marks.coalesce(1).write.mode("overwrite").parquet(self._entry(batch_id))
+        write_batch(marks.coalesce(1), self._entry(batch_id))
 
 
 def new_messages(decoded: DataFrame, marks: DataFrame) -> DataFrame:

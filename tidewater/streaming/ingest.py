@@ -20,7 +20,7 @@ from tidewater.session import new_run_dir, work_root
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
 from tidewater.sources.topic import accepted, read_landed_stream
-from tidewater.streaming.delivery import Sink, batch_folder, run_delivery
+from tidewater.streaming.delivery import Sink, batch_folder, run_delivery, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
@@ -35,7 +35,7 @@ def table_sink(spark: SparkSession, table: str, columns=READING_COLUMNS) -> Sink
 
     def write(messages: DataFrame, batch_id: int) -> None:
         location = catalog.table_location(spark, table)
-        accepted(messages).select(*columns).write.mode("overwrite").parquet(batch_folder(location, batch_id))
+        write_batch(accepted(messages).select(*columns), batch_folder(location, batch_id))
         spark.catalog.refreshTable(table)
 
     return write
@@ -48,7 +48,7 @@ def quarantine_sink(location: str) -> Sink:
         rejects = messages.where(F.col("reason").isNotNull()).select(
             *MESSAGE_KEY, "broker_ts", "value_text", "reason"
         )
-        rejects.write.mode("overwrite").parquet(batch_folder(location, batch_id))
+        write_batch(rejects, batch_folder(location, batch_id))
 
     return write
 
@@ -58,7 +58,7 @@ def debug_sink(location: str) -> Sink:
 
     def write(messages: DataFrame, batch_id: int) -> None:
         lines = accepted(messages).select(debug_line().alias("value"))
-        lines.write.mode("overwrite").text(batch_folder(location, batch_id))
+        write_batch(lines, batch_folder(location, batch_id), fmt="text")
 
     return write
 
