@@ -41,3 +41,12 @@ def test_s3a_settings():
     conf = catalog.s3a_conf("http://store:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_kafka_write_options():
+    from tidewater.plans.maintenance import kafka_write_options
+
+    assert kafka_write_options("broker:9092", "iot-events") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "iot-events",
+    }

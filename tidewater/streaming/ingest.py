@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.format import debug_line
-from tidewater.schema import MESSAGE_KEY, READING_COLUMNS
+from tidewater.schema import MESSAGE_KEY, QUARANTINE_SCHEMA, READING_COLUMNS
 from tidewater.session import new_run_dir, work_root
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
@@ -63,7 +63,7 @@ def debug_sink(location: str) -> Sink:
     return write
 
 
-def read_batches(spark: SparkSession, location: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, location: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Everything written to a per-batch folder layout."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema:
@@ -182,10 +182,7 @@ def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFram
                                   f"{root}/quarantine_checkpoint", AVAILABLE_NOW)
     ingest.awaitTermination()
     quarantine.awaitTermination()
-    return read_batches(
-        spark, f"{root}/quarantine",
-        schema="partition_no int, msg_offset bigint, broker_ts timestamp, value_text string, reason string",
-    )
+    return read_batches(spark, f"{root}/quarantine", schema=QUARANTINE_SCHEMA)
 
 
 def debug_format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
