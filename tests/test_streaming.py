@@ -232,3 +232,29 @@ def test_ingest_over_many_micro_batches(spark, odd, tmp_path):
         assert_same_rows(spark.table(table), _accepted_readings(f"{odd}/sensor_messages.parquet"))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_broker_batches_skip_copy_removal(spark, tiny, tmp_path):
+    """Without landed copies the new messages need no shuffle and give the same table."""
+    from tidewater.sources import catalog
+    from tidewater.sources.topic import read_landed
+    from tidewater.streaming.delivery import TopicDelivery, new_messages
+
+    batch = read_landed(spark, tiny, "sensor_messages").dropDuplicates(["partition_no", "msg_offset"])
+    marks = spark.createDataFrame([], "partition_no int, high_water bigint")
+    from tidewater.sources.topic import decoded_landing
+
+    raw = spark.read.parquet(f"{tiny}/sensor_messages.parquet")
+
+    def exchanges(landed_copies):
+        df = new_messages(decoded_landing(raw), marks, landed_copies=landed_copies)
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert exchanges(False) == exchanges(True) - 1
+    table = "default.broker_check"
+    try:
+        catalog.create_table_if_absent(spark, table, str(tmp_path / "table"))
+        TopicDelivery(str(tmp_path / "ledger"), [ingest.table_sink(spark, table)], landed_copies=False)(batch, 0)
+        assert_same_rows(spark.table(table), _accepted_readings(f"{tiny}/sensor_messages.parquet"))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

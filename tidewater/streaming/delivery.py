@@ -115,9 +115,14 @@ class OffsetLedger:
         write_batch(marks.coalesce(1), self._entry(batch_id))
 
 
-def new_messages(decoded: DataFrame, marks: DataFrame) -> DataFrame:
-    """Messages above their partition's high-water mark; copies collapsed."""
-    fresh = distinct_messages(decoded).join(F.broadcast(marks), "partition_no", "left")
+def new_messages(decoded: DataFrame, marks: DataFrame, landed_copies: bool = True) -> DataFrame:
+    """Messages above their partition's high-water mark, loader copies collapsed.
+
+    A live broker hands out each (partition, offset) once, so with
+    ``landed_copies=False`` the copy removal, and the shuffle it needs, is skipped.
+    """
+    messages = distinct_messages(decoded) if landed_copies else decoded
+    fresh = messages.join(F.broadcast(marks), "partition_no", "left")
     return fresh.where(F.col("high_water").isNull() | (F.col("msg_offset") > F.col("high_water"))).drop(
         "high_water"
     )
@@ -138,14 +143,15 @@ class TopicDelivery:
     ledger_location: str
     sinks: Sequence[Sink]
     extra: dict = field(default_factory=dict)
+    landed_copies: bool = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         apply_decoder_conf(spark)
         ledger = OffsetLedger(spark, self.ledger_location)
         marks = ledger.marks_before(batch_id).cache()
-        decoded = decoded_landing(spread_narrow_scan(batch), self.extra)
-        fresh = new_messages(decoded, marks).persist()
+        source = spread_narrow_scan(batch) if self.landed_copies else batch
+        fresh = new_messages(decoded_landing(source, self.extra), marks, self.landed_copies).persist()
         try:
             for sink in self.sinks:
                 sink(fresh, batch_id)
@@ -168,14 +174,19 @@ def run_delivery(
     extra: dict | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    landed_copies: bool = True,
 ):
     """Start a streaming query that delivers the topic ``stream`` to ``sinks``.
 
     ``trigger`` defaults to a micro-batch every 5 seconds; pass
     ``{"availableNow": True}`` to process what is there and stop.  The ledger
     lives inside the checkpoint folder so the two are kept and moved together.
+    Pass ``landed_copies=False`` for a live Kafka source, which never repeats
+    an offset, to skip copy removal and its shuffle.
     """
-    delivery = TopicDelivery(ledger_for(stream.sparkSession, checkpoint).location, list(sinks), extra or {})
+    delivery = TopicDelivery(
+        ledger_for(stream.sparkSession, checkpoint).location, list(sinks), extra or {}, landed_copies
+    )
     writer = (
         stream.writeStream.foreachBatch(delivery)
         .option("checkpointLocation", checkpoint)

@@ -81,11 +81,18 @@ def start_ingest(
     extra_sinks: list[Sink] | None = None,
     extra: dict | None = None,
     columns=READING_COLUMNS,
+    landed_copies: bool = True,
 ):
-    """Ensure the readings table, then start appending the topic ``stream`` to it."""
+    """Ensure the readings table, then start appending the topic ``stream`` to it.
+
+    Pass ``landed_copies=False`` when ``stream`` reads Kafka directly (see
+    :func:`tidewater.sources.topic.kafka_options`).
+    """
     catalog.create_table_if_absent(spark, table, table_location)
     sinks = [table_sink(spark, table, columns), *(extra_sinks or [])]
-    return run_delivery(stream, checkpoint, sinks, extra=extra, trigger=trigger or EVERY_5_SECONDS)
+    return run_delivery(
+        stream, checkpoint, sinks, extra=extra, trigger=trigger or EVERY_5_SECONDS, landed_copies=landed_copies
+    )
 
 
 def start_quarantine(spark: SparkSession, stream: DataFrame, location: str, checkpoint: str, trigger=None):
