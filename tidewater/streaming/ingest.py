@@ -5,6 +5,10 @@ message counts however late it arrives.  Accepted readings are appended to
 the readings table about every 5 seconds; undecodable messages are skipped
 without stopping the stream and can be kept in a quarantine table.  Delivery
 is exactly-once across restarts (see :mod:`tidewater.streaming.delivery`).
+
+The table operations built on the ingest layout live here too: listing and
+describing the published readings table, reading the table as of an earlier
+micro-batch, and rolling it back to one.
 """
 
 from __future__ import annotations
