@@ -28,12 +28,12 @@ def _rows(n=3000, seed=7):
 def test_previous_rows_match_a_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, t int, v double, i int")
     order = [F.col("t").asc(), F.col("i").asc()]
-    for width in (1, 7, 1000):
-        got = with_previous_rows(df, ["k"], order, F.floor(F.col("t") / width), ["v", "i"], k=3)
+    for width, k in ((1, 3), (7, 3), (1000, 3), (7, 1), (1, 1)):
+        got = with_previous_rows(df, ["k"], order, F.floor(F.col("t") / width), ["v", "i"], k=k)
         got = {r["i"]: [p["i"] for p in r["prev_rows"]] for r in got.collect()}
         w = Window.partitionBy("k").orderBy(*order)
-        want = df.select("i", F.collect_list("i").over(w.rowsBetween(-3, -1)).alias("p")).collect()
-        assert got == {r["i"]: list(r["p"]) for r in want}, width
+        want = df.select("i", F.collect_list("i").over(w.rowsBetween(-k, -1)).alias("p")).collect()
+        assert got == {r["i"]: list(r["p"]) for r in want}, (width, k)
 
 
 def test_running_max_matches_a_plain_window(spark):

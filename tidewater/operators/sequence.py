@@ -55,9 +55,17 @@ def with_previous_rows(
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     whole_bucket = Window.partitionBy(*keys, BUCKET)
 
+    if k == 1:
+        # One row back is a plain lag; the struct itself is never NULL, so NULL means none.
+        previous = F.lag(value, 1).over(in_bucket)
+        in_bucket_rows = F.when(previous.isNull(), F.filter(F.array(value), lambda _: F.lit(False))).otherwise(
+            F.array(previous)
+        )
+    else:
+        in_bucket_rows = F.collect_list(value).over(in_bucket.rowsBetween(-k, -1))
     rows = (
         df.withColumn(BUCKET, bucket)
-        .withColumn("_prev_in_bucket", F.collect_list(value).over(in_bucket.rowsBetween(-k, -1)))
+        .withColumn("_prev_in_bucket", in_bucket_rows)
         .withColumn("_pos", F.row_number().over(in_bucket))
         .withColumn("_size", F.count(F.lit(1)).over(whole_bucket))
     )
