@@ -69,7 +69,8 @@ def recovered(pairs: DataFrame, keys: list[str], growth: int) -> DataFrame:
     are missing.
     """
     width = (F.size("a") + F.size("b")).cast("bigint") * growth
-    each = pairs.select(*keys, width.alias("width"), F.explode(F.concat("a", "b")).alias("value"))
+    # Dealt out by key once; no later step moves rows again.
+    each = pairs.repartition(*keys).select(*keys, width.alias("width"), F.explode(F.concat("a", "b")).alias("value"))
     placed = each.select(*keys, "width", "value", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table"))
     cells = (
         placed.groupBy(*keys, "width", cell(F.col("value"), F.col("table"), F.col("width")).alias("cell"))

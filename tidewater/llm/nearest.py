@@ -33,11 +33,12 @@ COLUMNS = 16
 
 @dataclass
 class Index:
-    """Centroids of the lists, how many vectors each has, and the rotation."""
+    """Centroids of the lists, how many vectors each has, the rotation, and lists to probe."""
 
     centroids: np.ndarray
     sizes: np.ndarray
     rotation: np.ndarray
+    probes: int
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,6 +58,18 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int, rounds: int = 8) ->
     return chosen
 
 
+def lists_to_probe(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float, queries: int = 256) -> int:
+    """How many lists hold a share ``recall`` of the ``k`` nearest neighbours within the sample.
+
+    In the whole table neighbours are nearer than in a sample of it, and in fewer lists.
+    """
+    own = np.concatenate([squared_distances(part, centroids).argmin(1) for part in np.array_split(sample, len(sample) // 2048 + 1)])
+    asked = sample[:queries]
+    near = np.stack([np.argpartition(row, min(k, len(row) - 1))[: k + 1] for row in squared_distances(asked, sample)])
+    order = squared_distances(asked, centroids).argsort(1).argsort(1)
+    return int(np.quantile(np.take_along_axis(order, own[near], axis=1), recall)) + 1
+
+
 def nearest_in_block(
     query: np.ndarray, rotated_query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, k: int, slack: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -103,16 +116,16 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def build_index(vectors: DataFrame, sample: int, seed: int) -> tuple[Index, DataFrame]:
+def build_index(vectors: DataFrame, k: int, recall: float, sample: int, seed: int) -> tuple[Index, DataFrame]:
     """The index and ``(list_no, id, vector)`` for every vector.
 
-    There are about as many lists as the square root of the number of vectors, up to
-    a sixteenth of ``sample``.
+    There are half as many lists as the square root of the number of vectors, up to a
+    sixteenth of ``sample``.
     """
     count = vectors.count()
     rows = vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample).select("vector").toArrow()
     points = matrix(rows.column(0).combine_chunks())
-    lists = int(min(np.sqrt(count) + 1, sample / 16))
+    lists = int(min(np.sqrt(count) / 2 + 1, sample / 16))
     centroids = fit_centroids(points, lists, seed)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(points.shape[1],) * 2))[0]
 
@@ -126,14 +139,14 @@ def build_index(vectors: DataFrame, sample: int, seed: int) -> tuple[Index, Data
     sizes = np.zeros(len(centroids), np.int64)
     for row in listed.groupBy("list_no").count().collect():
         sizes[row[0]] = row[1]
-    return Index(centroids, sizes, rotation), listed
+    return Index(centroids, sizes, rotation, lists_to_probe(points, centroids, k, recall)), listed
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    probes: int = 24,
+    recall: float = 0.97,
     slack: float = 2.1,
     sample: int = SAMPLE,
     seed: int = 0,
@@ -142,8 +155,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest found of ``vectors`` for each of ``queries``, by Euclidean distance.
 
-    A query searches the ``probes`` nearest lists, and more until they hold over ``k``
-    vectors; one with the query's id is left out.  ``slack`` is how many standard deviations
+    A query searches as many of the nearest lists as hold a share ``recall`` of the neighbours
+    within a sample, and more until they hold over ``k`` vectors; one with the query's id is
+    left out.  ``slack`` is how many standard deviations
     the tests allow.  Returns ``query_id``, ``rank`` from 1, the id column and ``score``, the
     distance; ties go to the smaller id.  Vectors that are null, zero, or hold null or
     non-finite components take no part, nor do those of another length than most have.
@@ -156,14 +170,14 @@ def nearest_neighbours(
     if length is None:
         return vectors.sparkSession.createDataFrame([], result)
     every, asked = (side.where(F.size("vector") == length[0]) for side in (every, asked))
-    index, listed = build_index(every, sample, seed)
+    index, listed = build_index(every, k, recall, sample, seed)
     blocks = np.maximum(1, -(-index.sizes // BLOCK))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1024):
             order = squared_distances(matrix(batch.column(1)), index.centroids).argsort(1, kind="stable")
             enough = (np.cumsum(index.sizes[order], axis=1) <= k).sum(1) + 1
-            lists = [row[: max(probes, n)].tolist() for row, n in zip(order, enough)]
+            lists = [row[: max(index.probes, n)].tolist() for row, n in zip(order, enough)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))], ["id", "vector", "lists"])
 
     probing = checkpointed(
