@@ -258,3 +258,32 @@ def test_broker_batches_skip_copy_removal(spark, tiny, tmp_path):
         assert_same_rows(spark.table(table), _accepted_readings(f"{tiny}/sensor_messages.parquet"))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_late_offsets_second_queries_and_moved_tables(spark, tiny, tmp_path):
+    """Messages land once: out of offset order, from a second query, and after the table moved."""
+    from tidewater.sources import catalog
+    from tidewater.sources.topic import read_landed
+    from tidewater.streaming.delivery import TopicDelivery
+
+    landed = read_landed(spark, tiny, "sensor_messages")
+    middle = landed.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    table = "default.late_offsets_check"
+    try:
+        catalog.create_table_if_absent(spark, table, str(tmp_path / "table"))
+        delivery = TopicDelivery(str(tmp_path / "ledger"), [ingest.table_sink(spark, table)])
+        delivery(landed.where(F.col("msg_offset") >= middle), 0)
+        delivery(landed.where(F.col("msg_offset") <= middle + 10), 1)
+        assert_same_rows(spark.table(table), _accepted_readings(f"{tiny}/sensor_messages.parquet"))
+
+        # The table's contents move to a new folder; the last batch is then replayed.
+        rows = spark.table(table).count()
+        catalog.replace_contents(spark, table, spark.table(table), str(tmp_path / "moved"))
+        delivery(landed.where(F.col("msg_offset") <= middle + 10), 1)
+        assert spark.table(table).count() == rows
+
+        # A query with its own ledger has delivered nothing yet.
+        TopicDelivery(str(tmp_path / "other"), [ingest.table_sink(spark, table)])(landed, 0)
+        assert spark.table(table).count() == 2 * rows
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -4,24 +4,25 @@ A streaming query over the topic hands each micro-batch to :class:`TopicDelivery
 which
 
 1. decodes the batch and collapses loader copies of a message,
-2. drops messages at or below the partition's *high-water mark*: the greatest
-   offset already delivered by earlier batches of this query.  The marks live
-   in an :class:`OffsetLedger` next to the checkpoint, one tiny entry per
-   batch; they bound the state to one row per topic partition.  When the
-   topic is fetched again after a stop and repeats messages already delivered,
-   those repeats fall at or below the marks and are skipped;
+2. drops messages that earlier batches of this query delivered.  Messages above
+   their partition's *high-water mark*, the greatest offset delivered so far, are
+   new.  Only for those at or below it are the delivered offsets looked up: a
+   topic fetched again repeats messages, and files can land out of offset order.
+   Marks and offsets live in an :class:`OffsetLedger` next to the checkpoint;
 3. hands the remaining messages to each sink, and
 4. records the new marks.
 
-Every sink writes its part of batch ``N`` into a folder named for ``N``
-(:func:`write_batch`).  If the job dies after a sink wrote but before the
+Every sink writes its part of batch ``N`` into a folder named for ``N`` and the
+query (:meth:`Batch.land`).  If the job dies after a sink wrote but before the
 checkpoint committed, the batch is replayed with the same input and the same
 marks (those of batches before ``N``): a completed folder is kept, an
-incomplete one is written again, so each message lands once.
+incomplete one is written again, so each message lands once.  The ledger remembers
+the folder, so this holds even if the table was moved in between.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -61,6 +62,18 @@ def write_batch(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(folder)
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The one line of text that :func:`write_note` left at ``path``, if it was completed."""
+    if not batch_written(spark, path):
+        return None
+    return spark.read.text(path).first()[0]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep one line of text at ``path``, in place of an earlier note."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 class OffsetLedger:
     """Per topic partition, the greatest offset delivered up to each micro-batch.
 
@@ -112,20 +125,54 @@ class OffsetLedger:
             .groupBy("partition_no")
             .agg(F.max("high_water").alias("high_water"))
         )
+        write_batch(messages.sortWithinPartitions(*MESSAGE_KEY), f"{self.location}_offsets/batch={batch_id}")
         write_batch(marks.coalesce(1), self._entry(batch_id))
 
+    def delivered_before(self, batch_id: int) -> DataFrame:
+        """The key of every message that batches before ``batch_id`` delivered."""
+        offsets = self.spark.read.parquet(f"{self.location}_offsets")
+        return offsets.where(F.col("batch") < batch_id).select(*MESSAGE_KEY)
+
+    def query_name(self) -> str:
+        """A short random name of this query, made with its first batch."""
+        path = f"{self.location}_query"
+        name = read_note(self.spark, path)
+        if name is None:
+            write_note(self.spark, path, name := uuid.uuid4().hex[:12])
+        return name
+
+
+class Batch(int):
+    """A micro-batch's number, with the ledger that remembers where its rows went."""
+
+    ledger: OffsetLedger
+
+    def land(self, df: DataFrame, location: str, purpose: str, fmt: str = "parquet") -> None:
+        """Write this batch's rows of one sink under ``location``, once.
+
+        ``purpose`` tells the query's sinks apart.  An attempt completed under an earlier
+        location counts: whoever moved the table took its rows along.
+        """
+        spark = df.sparkSession
+        note = f"{self.ledger.location}_folders/{purpose}/{int(self)}"
+        earlier = read_note(spark, note)
+        if earlier and batch_written(spark, earlier):
+            return
+        folder = f"{batch_folder(location, self)}-{self.ledger.query_name()}"
+        if folder != earlier:
+            write_note(spark, note, folder)
+        write_batch(df, folder, fmt)
+
 
 def new_messages(decoded: DataFrame, marks: DataFrame, landed_copies: bool = True) -> DataFrame:
-    """Messages above their partition's high-water mark, loader copies collapsed.
+    """Messages with loader copies collapsed, and whether each is ``above`` its partition's mark.
 
     A live broker hands out each (partition, offset) once, so with
     ``landed_copies=False`` the copy removal, and the shuffle it needs, is skipped.
     """
     messages = distinct_messages(decoded) if landed_copies else decoded
-    fresh = messages.join(F.broadcast(marks), "partition_no", "left")
-    return fresh.where(F.col("high_water").isNull() | (F.col("msg_offset") > F.col("high_water"))).drop(
-        "high_water"
-    )
+    above = F.col("high_water").isNull() | (F.col("msg_offset") > F.col("high_water"))
+    return messages.join(F.broadcast(marks), "partition_no", "left").withColumn("above", above).drop("high_water")
 
 
 Sink = Callable[[DataFrame, int], None]
@@ -151,14 +198,19 @@ class TopicDelivery:
         ledger = OffsetLedger(spark, self.ledger_location)
         marks = ledger.marks_before(batch_id).cache()
         source = spread_narrow_scan(batch) if self.landed_copies else batch
-        fresh = new_messages(decoded_landing(source, self.extra), marks, self.landed_copies).persist()
+        messages = new_messages(decoded_landing(source, self.extra), marks, self.landed_copies).persist()
+        numbered = Batch(batch_id)
+        numbered.ledger = ledger
         try:
+            fresh, below = messages.where("above").drop("above"), messages.where("not above").drop("above")
+            if not marks.isEmpty() and not below.isEmpty():
+                delivered = ledger.delivered_before(batch_id)
+                fresh = fresh.unionByName(below.join(delivered, list(MESSAGE_KEY), "left_anti"))
             for sink in self.sinks:
-                sink(fresh, batch_id)
-            # Messages at or below a mark cannot raise it, so the new ones give the new marks.
+                sink(fresh, numbered)
             ledger.record(batch_id, marks, fresh.select(*MESSAGE_KEY))
         finally:
-            fresh.unpersist()
+            messages.unpersist()
             marks.unpersist()
 
 

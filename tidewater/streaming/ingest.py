@@ -24,7 +24,7 @@ from tidewater.session import new_run_dir, work_root
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
 from tidewater.sources.topic import accepted, read_landed_stream
-from tidewater.streaming.delivery import Sink, batch_folder, run_delivery, write_batch
+from tidewater.streaming.delivery import Batch, Sink, batch_folder, run_delivery
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
@@ -37,9 +37,9 @@ def table_sink(spark: SparkSession, table: str, columns=READING_COLUMNS) -> Sink
     maintenance job (compaction, rollback) receives the following batches.
     """
 
-    def write(messages: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: Batch) -> None:
         location = catalog.table_location(spark, table)
-        write_batch(accepted(messages).select(*columns), batch_folder(location, batch_id))
+        batch_id.land(accepted(messages).select(*columns), location, table)
         spark.catalog.refreshTable(table)
 
     return write
@@ -48,11 +48,11 @@ def table_sink(spark: SparkSession, table: str, columns=READING_COLUMNS) -> Sink
 def quarantine_sink(location: str) -> Sink:
     """Write each batch's rejected messages, with their raw text and reason, to a folder per batch."""
 
-    def write(messages: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: Batch) -> None:
         rejects = messages.where(F.col("reason").isNotNull()).select(
             *MESSAGE_KEY, "broker_ts", "value_text", "reason"
         )
-        write_batch(rejects, batch_folder(location, batch_id))
+        batch_id.land(rejects, location, "rejects")
 
     return write
 
@@ -60,9 +60,9 @@ def quarantine_sink(location: str) -> Sink:
 def debug_sink(location: str) -> Sink:
     """Write one debug line per accepted reading, as text files, one folder per batch."""
 
-    def write(messages: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: Batch) -> None:
         lines = accepted(messages).select(debug_line().alias("value"))
-        write_batch(lines, batch_folder(location, batch_id), fmt="text")
+        batch_id.land(lines, location, "debug", fmt="text")
 
     return write
 
@@ -238,8 +238,9 @@ def read_table_as_of(spark: SparkSession, table: str, batch_id: int) -> DataFram
     commit is the union of the folders of batches up to that one.
     """
     location = catalog.table_location(spark, table)
-    paths = [batch_folder(location, i) for i in range(batch_id + 1)]
-    return spark.read.schema(spark.table(table).schema).parquet(*paths)
+    files = spark.read.schema(spark.table(table).schema).option("recursiveFileLookup", "true").parquet(location)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)[^/]*/[^/]*$", 1).cast("bigint")
+    return files.where(batch <= batch_id)
 
 
 def rollback_to(spark: SparkSession, table: str, batch_id: int, new_location: str) -> DataFrame:
