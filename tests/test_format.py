@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import struct
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -80,3 +81,32 @@ def test_nan_survives_encoding(spark):
     messages = encode_readings(df).select(F.encode("value", "UTF-8").alias("value"))
     row = decode(messages).first()
     assert row["reason"] is None and row["temperature"] != row["temperature"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_zoneless_times_ignore_the_session_zone(spark, zone):
+    """Hours that a changeover skips or repeats elsewhere stay as they are."""
+    from tidewater.functions.timecols import seconds_between, wallclock_hour, wallclock_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = spark.sql(
+            "select cast(t as timestamp_ntz) t, cast('2026-03-08 01:00:00' as timestamp_ntz) start "
+            "from values ('2026-03-08 02:30:00.5'), ('2026-03-29 02:10:00') v(t)"
+        )
+        rows = times.select(
+            wallclock_hour("t").cast("string"), wallclock_micros("t"), seconds_between("start", "t"), local_datetime_text("t")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(row) for row in rows] == [
+        ("2026-03-08 02:00:00", 1772937000500000, 5400.5, "2026-03-08T02:30:00.500"),
+        ("2026-03-29 02:00:00", 1774750200000000, 1818600.0, "2026-03-29T02:10"),
+    ]
+
+
+def test_one_decimal_rounds_once_and_holds_any_double(spark):
+    values = {21.2499999: "21.2", 21.25: "21.3", -0.35: "-0.4", 1e35: "1" + "0" * 35 + ".0", -2.5e17: "-25" + "0" * 16 + ".0", 1e-9: "0.0"}
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", one_decimal_text("x").alias("text")).collect()
+    assert {row.x: row.text for row in rows} == values

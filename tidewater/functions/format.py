@@ -6,13 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _time_parts(ts: Column) -> tuple[Column, Column, Column]:
+    """A zoneless time as ``yyyy-MM-ddTHH:mm``, its seconds and its six fraction digits.
+
+    Taken from the cast to text: ``date_format`` would go through the session time zone.
+    """
+    text = ts.cast("string")
+    base = F.concat(F.substring_index(text, " ", 1), F.lit("T"), F.substring(F.substring_index(text, " ", -1), 1, 5))
+    clock = F.substring_index(text, " ", -1)
+    return base, F.substring(clock, 7, 2), F.rpad(F.substring(clock, 10, 6), 6, "0")
+
+
 def local_datetime_text(ts: Column | str) -> Column:
     """A zoneless time as ``yyyy-MM-ddTHH:mm``, then ``:ss`` unless seconds and fraction are
     zero, then a fraction of 3 or 6 digits, the fewest that hold it exactly."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm")
-    seconds = F.date_format(ts, "ss")
-    micros = F.date_format(ts, "SSSSSS")
+    base, seconds, micros = _time_parts(ts)
     fraction = (
         F.when(micros == "000000", F.lit(""))
         .when(F.substring(micros, 4, 3) == "000", F.concat(F.lit("."), F.substring(micros, 1, 3)))
@@ -28,8 +37,19 @@ def one_decimal_text(x: Column | str) -> Column:
     """A double with exactly one decimal, rounded half away from zero from its shortest
     decimal form; NaN and infinities print as NaN, Infinity and -Infinity."""
     x = F.col(x) if isinstance(x, str) else x
-    shortest = x.cast("string").try_cast("decimal(38,6)")
-    rounded = F.round(shortest, 1).cast("decimal(38,1)").cast("string")
+    # Digits and exponent of the shortest form; a decimal holds 38 digits, and a double
+    # of 1e16 or more is whole, so its digits only need zeros after them.
+    text = x.cast("string")
+    exponent = F.coalesce(F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"^-|\.0$|\.", "")
+    whole = F.concat(
+        F.when(x < 0, "-").otherwise(""),
+        F.rpad(digits, (exponent + 1).cast("int"), F.lit("0")),
+        F.lit(".0"),
+    )
+    # Under 0.01 everything rounds to zero; else at most 17 digits follow the point.
+    small = F.when(F.abs(x) < 0.01, F.lit("0.0")).otherwise(text).try_cast("decimal(38,20)")
+    rounded = F.when(F.abs(x) >= 1e16, whole).otherwise(F.round(small, 1).cast("decimal(38,1)").cast("string"))
     return (
         F.when(F.isnan(x), F.lit("NaN"))
         .when(x == float("inf"), F.lit("Infinity"))
@@ -89,10 +109,11 @@ def reading_message(
     keeps all six fraction digits, and doubles are written so that they parse
     back to the same bits.
     """
+    minute, second, micros = _time_parts(F.col(event_ts))
     head = F.to_json(
         F.struct(
             F.col(device_id).alias("device_id"),
-            F.date_format(F.col(event_ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+            F.concat(minute, F.lit(":"), second, F.lit("."), micros).alias("timestamp"),
         ),
         {"ignoreNullFields": "false"},
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import seconds_between, wallclock_micros
+from tidewater.functions.timecols import seconds_between, wallclock_hour, wallclock_micros
 from tidewater.operators.ranking import dense_rank_desc, number_rows
 from tidewater.operators.sequence import (
     with_last_marked_before,
@@ -128,7 +128,7 @@ def hottest_readings(readings: DataFrame, k: int = 100) -> DataFrame:
 
 def device_hour_stats(readings: DataFrame) -> DataFrame:
     """Per device and one-hour tumbling window of event time: count and temperature/humidity stats."""
-    start = F.date_trunc("hour", "event_ts")
+    start = wallclock_hour("event_ts")
     return (
         readings.where(F.col("event_ts").isNotNull())
         .groupBy("device_id", start.alias("window_start"))
@@ -176,7 +176,7 @@ def fleet_hour_summary(readings: DataFrame) -> DataFrame:
     """Per event hour: distinct devices, rows and mean temperature and humidity."""
     return (
         readings.where(F.col("event_ts").isNotNull())
-        .groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(wallclock_hour("event_ts").alias("hour_start"))
         .agg(
             F.count_distinct("device_id").alias("n_devices"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -239,7 +239,7 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
         F.col("device_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("temperature").isNotNull()
     )
     # The greatest (temperature, earliest time) pair; the time is negated so that max picks the earliest.
-    neg_ts = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_ts"))
+    neg_ts = -wallclock_micros("event_ts")
     top = F.max(F.struct(F.col("temperature").alias("t"), neg_ts.alias("n"), F.col("event_ts").alias("ts")))
     return (
         rows.groupBy("device_id", F.to_date("event_ts").alias("event_date"))

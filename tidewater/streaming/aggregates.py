@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import instant_micros, utc_wallclock, utc_wallclock_instant
+from tidewater.functions.timecols import instant_micros, utc_wallclock, utc_wallclock_instant, wallclock_hour
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
@@ -154,7 +154,7 @@ DEVICE_COUNTS = PartialAggregate(
 def _hourly_partial(messages: DataFrame) -> DataFrame:
     return (
         accepted(messages)
-        .groupBy("device_id", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"))
+        .groupBy("device_id", wallclock_hour("event_ts").alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("temperature").alias("n_temperature"),
