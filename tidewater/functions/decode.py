@@ -103,8 +103,12 @@ def coerce_text(value: Column, kind: Column | None = None, text: Column | None =
     return (
         F.when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        # A number written with a fraction or exponent reads as a double's text.
-        .when(kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double").cast("string"))
+        # A number written with a fraction or exponent reads as a double's text; whole
+        # numbers beyond 64 bits keep their digits.
+        .when(
+            kind.startswith("DECIMAL") & ~kind.rlike(r"\((19|[23][0-9]),0\)$"),
+            F.try_variant_get(value, "$", "double").cast("string"),
+        )
         .otherwise(text)
     )
 

@@ -125,7 +125,9 @@ def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids that differ only in case or outer white space, with counts per raw text."""
     msgs = accepted(decoded_messages(spark, data_dir, TOPIC)).select("device_id")
     per_raw = msgs.groupBy(F.col("device_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("n_messages"))
-    norm = F.lower(F.btrim(F.col("raw_id"), F.lit(" \t\r\n")))
+    # Simple case mapping: each character becomes one character.
+    letters = F.split(F.btrim(F.col("raw_id"), F.lit(" \t\r\n")), "")
+    norm = F.array_join(F.transform(letters, lambda c: F.substring(F.lower(c), 1, 1)), "")
     with_norm = per_raw.withColumn("norm_id", norm)
     ambiguous = (
         with_norm.groupBy("norm_id").agg(F.count(F.lit(1)).alias("_n_raw")).where(F.col("_n_raw") >= 2)
