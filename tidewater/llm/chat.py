@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,7 +114,7 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
 
 def in_batches(rows: Iterator[tuple], names: list[str], size: int = 1024) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most ``size`` rows."""
-    while part := [row for row, _ in zip(rows, range(size))]:
+    while part := list(islice(rows, size)):
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*part)], names)
 
 
