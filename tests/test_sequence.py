@@ -27,7 +27,7 @@ def _rows(n=3000, seed=7):
 
 def test_previous_rows_match_a_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, t int, v double, i int")
-    order = [F.col("t").asc(), F.col("i").asc()]
+    order = ["t", "i"]
     for width, k in ((1, 3), (7, 3), (1000, 3), (7, 1), (1, 1)):
         got = with_previous_rows(df, ["k"], order, F.floor(F.col("t") / width), ["v", "i"], k=k)
         got = {r["i"]: [p["i"] for p in r["prev_rows"]] for r in got.collect()}
@@ -38,7 +38,7 @@ def test_previous_rows_match_a_plain_window(spark):
 
 def test_running_max_matches_a_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, t int, v double, i int")
-    order = [F.col("t").asc(), F.col("i").asc()]
+    order = ["t", "i"]
     got = with_running_max_before(df, ["k"], order, F.floor(F.col("t") / 13), "v", "m")
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("i", F.max("v").over(w).alias("m"))
@@ -47,7 +47,7 @@ def test_running_max_matches_a_plain_window(spark):
 
 def test_last_marked_matches_a_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, t int, v double, i int")
-    order = [F.col("t").asc(), F.col("i").asc()]
+    order = ["t", "i"]
     mark = F.when(F.col("v") > 0.9, F.col("t"))
     got = with_last_marked_before(df, ["k"], order, F.floor(F.col("t") / 11), mark, "m")
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -64,7 +64,7 @@ def test_exact_median_with_a_narrow_bracket(spark):
     rows = [("hot" if random.random() < 0.7 else f"k{random.randint(0, 5)}", random.choice([random.random(), 0.5]))
             for _ in range(5000)]
     df = spark.createDataFrame(rows, "k string, v double")
-    # A tiny accuracy forces the bracketed path even for these small groups.
+    # A tiny accuracy makes the bracket narrower than these small groups.
     got = {r["k"]: r for r in median_with_extremes(df, ["k"], "v", accuracy=50).collect()}
     for key in {k for k, _ in rows}:
         values = [v for k, v in rows if k == key]

@@ -8,23 +8,20 @@ work takes two passes over the input:
    percentile bracket around the middle (``percentile_approx`` has rank error
    at most ``n / accuracy``, so the bracket is sure to contain the middle
    values);
-2. the rows are joined to their group's bracket and one more aggregation
-   counts the values below the bracket and collects only the values inside
-   it, about ``4 n / accuracy`` of them; sorting that short list gives the
-   middle values exactly.
-
-Both aggregations combine partial results before the shuffle, and the join
-to the per-group brackets is broadcast when they are small and split by
-adaptive execution when a group is hot.
+2. the rows are counted per value, however often a value repeats.  Values below the
+   bracket become one count and those above it are dropped; running totals over the
+   rest, about ``4 n / accuracy`` counts at most, lead to the middle ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.skew import join_per_key
+
 ACCURACY = 100_000
 
 
@@ -34,6 +31,7 @@ def median_with_extremes(
     """Per group of ``keys``: ``n``, ``min``, ``max`` and the exact ``median`` of non-NULL ``value``.
 
     The median interpolates linearly between the two middle values when ``n`` is even.
+    Groups with a NULL key are left out.
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
@@ -43,38 +41,22 @@ def median_with_extremes(
         F.count(F.lit(1)).alias("n"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
-        F.percentile_approx("_v", probes, accuracy).alias("_b"),
+        F.percentile_approx("_v", probes, accuracy).alias("_bracket"),
     )
-    small = F.col("n") <= 4 * accuracy
-    brackets = summary.select(
-        *keys,
-        "n",
-        "min",
-        "max",
-        F.when(small, F.col("min")).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(small, F.col("max")).otherwise(F.col("_b")[1]).alias("_hi"),
+    counts = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_times"))
+    group = [*keys, "n", "min", "max"]
+    steps = (
+        join_per_key(counts, summary, keys)
+        .where(F.col("_v") <= F.col("_bracket")[1])
+        .groupBy(*group, F.when(F.col("_v") >= F.col("_bracket")[0], F.col("_v")).alias("_v"))
+        .agg(F.sum("_times").alias("_times"))
+        .withColumn("_up_to", F.sum("_times").over(Window.partitionBy(*group).orderBy(F.col("_v").asc_nulls_first())))
     )
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    located = (
-        rows.join(brackets, keys)
-        .groupBy(*keys)
-        .agg(
-            F.first("n").alias("n"),
-            F.first("min").alias("min"),
-            F.first("max").alias("max"),
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-            F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_inside"),
-        )
-    )
-    # Middle ranks (1-based) of n values: floor((n + 1) / 2) and ceil((n + 1) / 2).
-    rank_lo = F.floor((F.col("n") + 1) / 2) - F.col("_below")
-    rank_hi = F.ceil((F.col("n") + 1) / 2) - F.col("_below")
-    median = (F.element_at("_inside", rank_lo.cast("int")) + F.element_at("_inside", rank_hi.cast("int"))) / 2
-    return located.select(*keys, "n", "min", "max", median.alias("median"))
 
+    def at(rank: Column) -> Column:
+        """The value at a rank, counted from 1."""
+        here = (F.col("_up_to") >= rank) & (F.col("_up_to") - F.col("_times") < rank)
+        return F.max(F.when(here, F.col("_v")))
 
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, accuracy: int = ACCURACY
-) -> DataFrame:
-    """Per group of ``keys``: the exact median of non-NULL ``value`` as column ``out``."""
-    return median_with_extremes(df, keys, value, accuracy).select(*keys, F.col("median").alias(out))
+    median = (at(F.floor((F.col("n") + 1) / 2)) + at(F.ceil((F.col("n") + 1) / 2))) / 2
+    return steps.groupBy(*group).agg(median.alias("median"))

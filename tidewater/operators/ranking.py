@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the dense rank of ``value`` from the greatest (1) down.
+def dense_rank_desc(df: DataFrame, value: str, out: str, digits: int = 2) -> DataFrame:
+    """Add ``out``: the dense rank of the number ``value`` from the greatest (1) down, NULL for NULL.
 
-    The distinct values are sorted with a range-partitioned sort and numbered
-    with ``zipWithIndex``, which counts each sorted partition and offsets the
-    next ones, so no single task sees every value.  Ranks are then joined back.
+    Values are ranked within ranges, those that round to the same ``digits``, and the
+    number of values in all greater ranges is added.  Only one row per range passes
+    through a single task.
     """
-    spark = df.sparkSession
-    values = df.select(value).where(F.col(value).isNotNull()).distinct().orderBy(F.col(value).desc())
-    ranked = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1] + 1))
-    ranks = spark.createDataFrame(ranked, f"`{value}` {df.schema[value].dataType.simpleString()}, `{out}` bigint")
-    return df.join(ranks, on=value, how="left").withColumn(out, F.col(out).cast("int"))
+    inside = Window.partitionBy("_range").orderBy(F.col(value).desc())
+    ranked = df.withColumn("_range", F.round(value, digits)).withColumn("_place", F.dense_rank().over(inside))
+    greater = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = (
+        ranked.where(F.col(value).isNotNull())
+        .groupBy("_range")
+        .agg(F.max("_place").alias("_values"))
+        .select("_range", F.coalesce(F.sum("_values").over(greater), F.lit(0)).alias("_above"))
+    )
+    return (
+        ranked.join(above, "_range", "left")
+        .withColumn(out, (F.col("_place") + F.col("_above")).cast("int"))
+        .drop("_range", "_place", "_above")
+    )
 
 
 def number_rows(df: DataFrame, order: list, out: str = "rank") -> DataFrame:

@@ -6,39 +6,44 @@ time among earlier arrivals" are ordered scans per key.  A plain window
 that sends a third of all messages would make one task sort a third of the data.
 
 The scans here cut each key's ordered sequence into buckets of a column that
-rises with the order (ten minutes of event time, a range of offsets).  Windows run
-per ``(key, bucket)``; what a bucket needs from the buckets before it (its last
-rows, or a running maximum) is carried over by a second, tiny window over one
-row per ``(key, bucket)``.  A hot key is spread over as many tasks as it has
-buckets, and the carried state is bounded by the bucket count.
+rises with the order (ten minutes of event time, a range of offsets).  What a bucket
+needs from the buckets before it (their last rows, or a running maximum) is put in
+front of its own rows, and one window per ``(key, bucket)`` scans both.  The rows are
+shuffled once.  Finding what to carry shuffles a few rows per bucket and map task, and
+a hot key is spread over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BUCKET = "_scan_bucket"
+CARRIED = "_carried"
 
 
-def _join_carried(rows: DataFrame, carried: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Attach per-(key, bucket) carried columns to the rows; NULL keys match NULL keys."""
-    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*keys, BUCKET)]
-    joined = rows.alias("r").join(carried.alias("c"), on, "left")
-    return joined.select("r.*", *[F.col(f"c.{c}").alias(c) for c in columns])
+def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """The rows and what each bucket gets from earlier ones, told apart by ``CARRIED``."""
+    return rows.withColumn(CARRIED, F.lit(False)).unionByName(
+        carried.withColumn(CARRIED, F.lit(True)), allowMissingColumns=True
+    )
+
+
+def _bucket_window(keys: list[str], order: Sequence[str]) -> WindowSpec:
+    """A bucket's rows in order, behind those carried into it."""
+    return Window.partitionBy(*keys, BUCKET).orderBy(F.col(CARRIED).desc(), *order)
 
 
-def last_n(arr: Column, n: int) -> Column:
-    """The last ``n`` elements of an array (all of it when shorter)."""
-    return F.when(F.size(arr) <= n, arr).otherwise(F.slice(arr, F.size(arr) - n + 1, F.lit(n)))
+def _own_rows(scanned: DataFrame) -> DataFrame:
+    return scanned.where(~F.col(CARRIED)).drop(CARRIED, BUCKET)
 
 
 def with_previous_rows(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     fields: Sequence[str],
     k: int = 1,
@@ -46,79 +51,68 @@ def with_previous_rows(
 ) -> DataFrame:
     """Add ``out``: the ``fields`` of up to ``k`` rows just before each row, oldest first.
 
-    Rows are ordered per ``keys`` by ``order``.  ``bucket`` must not decrease
-    along that order (for instance a time bucket of the first order column); rows of
-    one ``(key, bucket)`` are scanned together in one task.
+    Rows are ordered per ``keys`` by the columns of ``order``, rising, NULLs first.
+    ``bucket`` must not be NULL and must not decrease along that order (for instance a
+    time bucket of the first order column).
     """
     keys = list(keys)
-    value = F.struct(*[F.col(f) for f in fields])
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    whole_bucket = Window.partitionBy(*keys, BUCKET)
+    rows = df.withColumn(BUCKET, bucket)
+    needed = list(dict.fromkeys([*order, *fields]))
+
+    # The last k rows of every bucket; map tasks already drop all others.
+    backwards = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order])
+    tails = rows.select(*keys, BUCKET, *needed).withColumn("_back", F.row_number().over(backwards))
+    along = Window.partitionBy(*keys).orderBy(BUCKET, *order)
+    carried = (
+        tails.where(F.col("_back") <= k)
+        .select(
+            *keys,
+            BUCKET,
+            F.lag(BUCKET).over(along).alias("_bucket_before"),
+            F.collect_list(F.struct(*needed)).over(along.rowsBetween(-k, -1)).alias("_rows_before"),
+        )
+        # A bucket's first row here is preceded by the last k rows of earlier buckets.
+        .where(F.col("_bucket_before") < F.col(BUCKET))
+        .select(*keys, BUCKET, F.inline("_rows_before"))
+    )
 
+    value = F.struct(*fields)
+    window = _bucket_window(keys, order)
     if k == 1:
         # One row back is a plain lag; the struct itself is never NULL, so NULL means none.
-        previous = F.lag(value, 1).over(in_bucket)
-        in_bucket_rows = F.when(previous.isNull(), F.filter(F.array(value), lambda _: F.lit(False))).otherwise(
-            F.array(previous)
-        )
+        previous = F.filter(F.array(F.lag(value).over(window)), lambda row: row.isNotNull())
     else:
-        in_bucket_rows = F.collect_list(value).over(in_bucket.rowsBetween(-k, -1))
-    rows = (
-        df.withColumn(BUCKET, bucket)
-        .withColumn("_prev_in_bucket", in_bucket_rows)
-        .withColumn("_pos", F.row_number().over(in_bucket))
-        .withColumn("_size", F.count(F.lit(1)).over(whole_bucket))
-    )
+        previous = F.collect_list(value).over(window.rowsBetween(-k, -1))
+    return _own_rows(_with_carried(rows, carried).withColumn(out, previous))
 
-    # The last k rows of every bucket, in order.
-    tails = (
-        rows.where(F.col("_pos") > F.col("_size") - k)
-        .groupBy(*keys, BUCKET)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos"), value.alias("v")))).alias("_tail"))
-        .select(*keys, BUCKET, F.transform("_tail", lambda e: e["v"]).alias("_tail"))
-    )
-    # For every bucket, the last k rows of the buckets before it.
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-k, -1)
-    carried = tails.select(
-        *keys,
-        BUCKET,
-        last_n(F.flatten(F.collect_list("_tail").over(earlier)), k).alias("_carried"),
-    )
 
-    joined = _join_carried(rows, carried, keys, ["_carried"])
-    # An empty array of the right element type for buckets with nothing before them.
-    none_before = F.filter(F.col("_prev_in_bucket"), lambda _: F.lit(False))
-    prev = last_n(F.concat(F.coalesce(F.col("_carried"), none_before), F.col("_prev_in_bucket")), k)
-    return joined.withColumn(out, prev).drop("_prev_in_bucket", "_pos", "_size", "_carried", BUCKET)
+def _greatest_before(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """For every bucket, the greatest ``value`` in the buckets before it."""
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max(value).alias(value))
+    return per_bucket.select(*keys, BUCKET, F.max(value).over(earlier).alias(value)).where(F.col(value).isNotNull())
 
 
 def with_running_max_before(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     value: str,
     out: str,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly before each row (NULL for none)."""
     keys = list(keys)
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = df.withColumn(BUCKET, bucket).withColumn("_max_in_bucket", F.max(value).over(in_bucket))
-    per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, BUCKET, F.max("_bucket_max").over(earlier).alias("_carried_max"))
-    joined = _join_carried(rows, carried, keys, ["_carried_max"])
-    return joined.withColumn(out, F.greatest("_max_in_bucket", "_carried_max")).drop(
-        "_max_in_bucket", "_carried_max", BUCKET
-    )
+    rows = df.withColumn(BUCKET, bucket)
+    before = _bucket_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    both = _with_carried(rows, _greatest_before(rows, keys, value))
+    return _own_rows(both.withColumn(out, F.max(value).over(before)))
 
 
 def with_last_marked_before(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     marked_value: Column,
     out: str,
@@ -127,20 +121,10 @@ def with_last_marked_before(
 
     Used to give every row the start of the run it belongs to (for instance the
     first reading of its session).  ``marked_value`` must not decrease along the order.
+    Rows that are equal in ``order`` see each other's marks.
     """
     keys = list(keys)
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    rows = (
-        df.withColumn(BUCKET, bucket)
-        .withColumn("_mark", marked_value)
-        .withColumn("_last_in_bucket", F.max("_mark").over(in_bucket))
-    )
-    per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max("_mark").alias("_bucket_last"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, BUCKET, F.max("_bucket_last").over(earlier).alias("_carried"))
-    joined = _join_carried(rows, carried, keys, ["_carried"])
-    return joined.withColumn(out, F.coalesce("_last_in_bucket", "_carried")).drop(
-        "_mark", "_last_in_bucket", "_carried", BUCKET
-    )
+    rows = df.withColumn(BUCKET, bucket).withColumn(out, marked_value)
+    up_to = _bucket_window(keys, order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = _with_carried(rows, _greatest_before(rows, keys, out))
+    return _own_rows(both.withColumn(out, F.max(out).over(up_to)))

@@ -70,7 +70,7 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = accepted(decoded_messages(spark, data_dir, TOPIC)).select(
         "device_id", "event_ts", "broker_ts", *MESSAGE_KEY
     )
-    order = [F.col("broker_ts").asc(), F.col("partition_no").asc(), F.col("msg_offset").asc()]
+    order = ["broker_ts", *MESSAGE_KEY]
     bucket = F.floor(instant_micros("broker_ts") / F.lit(ARRIVAL_BUCKET_MICROS))
     scanned = with_running_max_before(msgs, ["device_id"], order, bucket, "event_ts", "_max_before")
     late = F.col("_max_before") > F.col("event_ts")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.decode import coerce_double, coerce_long, coerce_text, json_kind, parse_local_timestamp
 from tidewater.plans.maintenance import encode_readings
 from tidewater.schema import MESSAGE_KEY, READING_COLUMNS, READING_SCHEMA
+from tidewater.session import apply_decoder_conf
 from tidewater.sources.tables import TOPIC, load_readings
-from tidewater.sources.topic import accepted, decoded_messages
+from tidewater.sources.topic import accepted, decoded_landing, decoded_messages, distinct_messages, read_landed
 
 
 def _value(key: str):
@@ -90,8 +91,11 @@ def drop_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected message's text and the reason it failed."""
-    msgs = decoded_messages(spark, data_dir, TOPIC, extra={"value_text": lambda: F.col("_text")})
-    return msgs.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value_text", "reason")
+    apply_decoder_conf(spark)
+    landed = decoded_landing(read_landed(spark, data_dir, TOPIC), extra={"value_text": lambda: F.col("_text")})
+    # Copies are equal, so only rejected texts need to go through their removal.
+    rejected = landed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value_text", "reason")
+    return distinct_messages(rejected)
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tidewater.operators.sequence import (
     with_last_marked_before,
     with_previous_rows,
 )
+from tidewater.operators.skew import join_per_key
 from tidewater.schema import READING_COLUMNS
 from tidewater.sources.tables import load_readings
 
@@ -218,8 +219,7 @@ def zscore_anomalies(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their device's mean.
 
     Per-device moments come from a partial aggregation; they are joined back to
-    the readings on device id, where adaptive execution splits a hot device's
-    partition (skew join) or broadcasts the moments when they are small.
+    the readings with every device's readings dealt over several tasks.
     """
     rows = readings.where(F.col("device_id").isNotNull() & F.col("temperature").isNotNull())
     moments = rows.groupBy("device_id").agg(
@@ -227,7 +227,7 @@ def zscore_anomalies(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
     z = (F.col("temperature") - F.col("_mean")) / F.col("_sd")
     return (
-        rows.join(moments, "device_id")
+        join_per_key(rows, moments, ["device_id"])
         .where((F.col("_sd") > 0) & (F.abs(F.col("temperature") - F.col("_mean")) > threshold * F.col("_sd")))
         .select(*READING_COLUMNS, z.alias("z"))
     )
@@ -279,18 +279,12 @@ def silent_devices(readings: DataFrame, silence_hours: float = 24.0) -> DataFram
 
 # --- per-device ordered scans ------------------------------------------------------------------
 
-def _reading_order():
-    """A device's readings in order: event time, then record id, temperature, humidity, NULLs first."""
-    return [
-        F.col("event_ts").asc(),
-        F.col("record_id").asc_nulls_first(),
-        F.col("temperature").asc_nulls_first(),
-        F.col("humidity").asc_nulls_first(),
-    ]
+# A device's readings in order, NULLs first.
+READING_ORDER = ["event_ts", "record_id", "temperature", "humidity"]
 
 
 def _with_previous(rows: DataFrame, fields: list[str], k: int) -> DataFrame:
-    return with_previous_rows(rows, ["device_id"], _reading_order(), _scan_bucket(), fields, k=k)
+    return with_previous_rows(rows, ["device_id"], READING_ORDER, _scan_bucket(), fields, k=k)
 
 
 def temperature_deltas(readings: DataFrame) -> DataFrame:
@@ -351,7 +345,7 @@ def silences(readings: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
         .distinct()
     )
     scanned = with_previous_rows(
-        times, ["device_id"], [F.col("event_ts").asc()], _scan_bucket(), ["event_ts"], k=1
+        times, ["device_id"], ["event_ts"], _scan_bucket(), ["event_ts"], k=1
     )
     prev = F.when(F.size("prev_rows") > 0, F.element_at("prev_rows", -1)["event_ts"])
     gaps = scanned.select(
@@ -368,7 +362,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     scanned = with_previous_rows(
         rows.select("device_id", "event_ts", "temperature"),
         ["device_id"],
-        [F.col("event_ts").asc()],
+        ["event_ts"],
         _scan_bucket(),
         ["event_ts"],
         k=1,
@@ -381,7 +375,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     marked = with_last_marked_before(
         scanned,
         ["device_id"],
-        [F.col("event_ts").asc()],
+        ["event_ts"],
         _scan_bucket(),
         F.when(starts, F.col("event_ts")),
         "session_start",

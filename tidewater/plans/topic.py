@@ -146,9 +146,9 @@ def zone_suffix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversized_messages(spark: SparkSession, data_dir: str, limit_bytes: int = 1024) -> DataFrame:
     """Messages whose payload exceeds ``limit_bytes``, with size, decoded device and reason."""
-    msgs = decoded_messages(
-        spark, data_dir, TOPIC, extra={"n_bytes": lambda: F.col("_bytes")}
-    ).where(F.col("n_bytes") > limit_bytes)
+    apply_decoder_conf(spark)
+    large = read_landed(spark, data_dir, TOPIC).where(F.octet_length("value") > limit_bytes)
+    msgs = distinct_messages(decoded_landing(large, extra={"n_bytes": lambda: F.col("_bytes")}))
     return msgs.select(*MESSAGE_KEY, "n_bytes", "device_id", "reason")
 
 
@@ -190,7 +190,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = read_landed(spark, data_dir, TOPIC).select(*MESSAGE_KEY).distinct()
     bucket = F.floor(F.col("msg_offset") / F.lit(OFFSET_BUCKET))
     scanned = with_previous_rows(
-        offsets, ["partition_no"], [F.col("msg_offset").asc()], bucket, ["msg_offset"], k=1
+        offsets, ["partition_no"], ["msg_offset"], bucket, ["msg_offset"], k=1
     )
     prev = F.when(F.size("prev_rows") > 0, F.element_at("prev_rows", -1)["msg_offset"])
     pairs = scanned.select("partition_no", prev.alias("a"), F.col("msg_offset").alias("b"))
