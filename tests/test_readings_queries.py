@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result
-from tidewater.plans import readings, readings_sql
+from tidewater.plans import readings, readings_sql, series
 
 CASES = [
     (readings.avg_temperature_by_device, readings_sql.MEAN_TEMPERATURE_PER_DEVICE),
@@ -32,6 +32,8 @@ CASES = [
     (readings.counter_gaps, readings_sql.COUNTER_JUMPS),
     (readings.reporting_gaps, readings_sql.SILENCES_OVER_AN_HOUR),
     (readings.device_sessions, readings_sql.SESSIONS_SPLIT_BY_30_MINUTE_SILENCE),
+    (series.resample_readings_hourly, readings_sql.HOURLY_GRID),
+    (series.out_of_range_episodes, readings_sql.OUT_OF_RANGE_STRETCHES),
 ]
 
 

@@ -23,21 +23,22 @@ ARRIVAL_BUCKET_MICROS = 10 * 60 * 1_000_000
 PERCENTILE_ACCURACY = 10_000
 
 
-def _accepted_with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = accepted(decoded_messages(spark, data_dir, TOPIC))
+def accepted_with_lag(spark: SparkSession, data_dir: str, extra: dict | None = None) -> DataFrame:
+    """Accepted messages with ``lag_seconds`` and the ``extra`` columns of the decoder."""
+    msgs = accepted(decoded_messages(spark, data_dir, TOPIC, extra=extra))
     return msgs.withColumn("lag_seconds", lag_seconds("broker_ts", "event_ts"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, min_lag_seconds: float = 21600.0) -> DataFrame:
     """Messages that reached the broker more than ``min_lag_seconds`` after their event time."""
-    return _accepted_with_lag(spark, data_dir).where(F.col("lag_seconds") > min_lag_seconds).select(
+    return accepted_with_lag(spark, data_dir).where(F.col("lag_seconds") > min_lag_seconds).select(
         *MESSAGE_KEY, "device_id", "event_ts", "broker_ts", "lag_seconds"
     )
 
 
 def arrival_lag_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: messages and minimum, median (interpolated) and maximum arrival lag."""
-    lags = _accepted_with_lag(spark, data_dir).select("device_id", "lag_seconds")
+    lags = accepted_with_lag(spark, data_dir).select("device_id", "lag_seconds")
     stats = median_with_extremes(lags, ["device_id"], "lag_seconds")
     return stats.select(
         "device_id",
@@ -50,7 +51,7 @@ def arrival_lag_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker day (UTC): messages and approximate 50th, 95th and 99th percentile lag."""
-    lags = _accepted_with_lag(spark, data_dir)
+    lags = accepted_with_lag(spark, data_dir)
     pct = F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
         lags.groupBy(utc_date("broker_ts").alias("broker_date"))
@@ -92,7 +93,7 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     in.  The median ignores clock resets and offline uploads as long as they are
     a minority of the device's messages.
     """
-    offsets = _accepted_with_lag(spark, data_dir).select(
+    offsets = accepted_with_lag(spark, data_dir).select(
         "device_id", (-F.col("lag_seconds")).alias("offset_seconds")
     )
     stats = median_with_extremes(offsets, ["device_id"], "offset_seconds")

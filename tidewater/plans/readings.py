@@ -32,7 +32,8 @@ from tidewater.sources.tables import load_readings
 SCAN_BUCKET_MICROS = 10 * 60 * 1_000_000
 
 
-def _scan_bucket(ts: str = "event_ts"):
+def scan_bucket(ts: str = "event_ts"):
+    """The bucket of a reading in ordered scans of its device."""
     return F.floor(wallclock_micros(ts) / F.lit(SCAN_BUCKET_MICROS))
 
 
@@ -284,7 +285,7 @@ READING_ORDER = ["event_ts", "record_id", "temperature", "humidity"]
 
 
 def _with_previous(rows: DataFrame, fields: list[str], k: int) -> DataFrame:
-    return with_previous_rows(rows, ["device_id"], READING_ORDER, _scan_bucket(), fields, k=k)
+    return with_previous_rows(rows, ["device_id"], READING_ORDER, scan_bucket(), fields, k=k)
 
 
 def temperature_deltas(readings: DataFrame) -> DataFrame:
@@ -345,7 +346,7 @@ def silences(readings: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
         .distinct()
     )
     scanned = with_previous_rows(
-        times, ["device_id"], ["event_ts"], _scan_bucket(), ["event_ts"], k=1
+        times, ["device_id"], ["event_ts"], scan_bucket(), ["event_ts"], k=1
     )
     prev = F.when(F.size("prev_rows") > 0, F.element_at("prev_rows", -1)["event_ts"])
     gaps = scanned.select(
@@ -363,7 +364,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
         rows.select("device_id", "event_ts", "temperature"),
         ["device_id"],
         ["event_ts"],
-        _scan_bucket(),
+        scan_bucket(),
         ["event_ts"],
         k=1,
     )
@@ -376,7 +377,7 @@ def sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
         scanned,
         ["device_id"],
         ["event_ts"],
-        _scan_bucket(),
+        scan_bucket(),
         F.when(starts, F.col("event_ts")),
         "session_start",
     )

@@ -178,3 +178,43 @@ SELECT device_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
        avg(temperature) AS avg_temperature
 FROM g GROUP BY device_id, sid
 """
+
+HOURLY_GRID = """
+WITH points AS (
+    SELECT device_id, event_ts, avg(temperature) AS t, avg(humidity) AS h
+    FROM device_readings
+    WHERE device_id IS NOT NULL AND event_ts IS NOT NULL AND isfinite(temperature) AND isfinite(humidity)
+    GROUP BY ALL
+), pairs AS (
+    SELECT *, lead(event_ts) OVER w AS next_ts, lead(t) OVER w AS next_t, lead(h) OVER w AS next_h
+    FROM points WINDOW w AS (PARTITION BY device_id ORDER BY event_ts)
+), between_points AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', event_ts) + INTERVAL 1 HOUR, next_ts, INTERVAL 1 HOUR)) AS hour_ts
+    FROM pairs WHERE next_ts <= event_ts + INTERVAL 6 HOUR
+)
+SELECT device_id, event_ts AS hour_ts, t AS temperature, h AS humidity
+FROM points WHERE event_ts = date_trunc('hour', event_ts)
+UNION ALL
+SELECT device_id, hour_ts, t + (next_t - t) * share, h + (next_h - h) * share
+FROM (
+    SELECT *, (epoch_us(hour_ts) - epoch_us(event_ts)) / (epoch_us(next_ts) - epoch_us(event_ts)) AS share
+    FROM between_points WHERE hour_ts < next_ts
+)
+"""
+
+OUT_OF_RANGE_STRETCHES = """
+WITH moments AS (
+    SELECT device_id, event_ts, count(*) FILTER (temperature < 15 OR temperature > 35) AS n_outside,
+        min(temperature) FILTER (temperature < 15 OR temperature > 35) AS low,
+        max(temperature) FILTER (temperature < 15 OR temperature > 35) AS high
+    FROM device_readings
+    WHERE device_id IS NOT NULL AND event_ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+    GROUP BY ALL
+), numbered AS (
+    SELECT *, lead(event_ts) OVER w AS next_ts, count(*) FILTER (n_outside = 0) OVER w AS stretch
+    FROM moments WINDOW w AS (PARTITION BY device_id ORDER BY event_ts)
+)
+SELECT device_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts, arg_max_null(next_ts, event_ts) AS back_ts,
+    sum(n_outside)::BIGINT AS n_rows, min(low) AS min_temperature, max(high) AS max_temperature
+FROM numbered WHERE n_outside > 0 GROUP BY device_id, stretch
+"""
