@@ -4,7 +4,8 @@ A text is cut into pieces by the vocabulary's split pattern and every piece is
 merged on its own.  The ranks of a piece's adjacent pairs are the leaves of a
 segment tree of minima: the root names the leftmost pair of lowest rank, and a
 merge changes three leaves, so a piece of n bytes takes O(n log n) steps even when
-it is a very long run without spaces.
+it is a very long run without spaces.  A leaf stands for several adjacent ranks; the
+tree of a short word is a single leaf.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -31,8 +33,8 @@ LEAF_BITS = 4
 LEAF = 1 << LEAF_BITS
 NONE = 1 << 90
 
-# Encoded chunks a Python worker remembers, twice over; older ones are encoded again.
-REMEMBERED = 250_000
+# Encoded words a Python worker remembers, twice over; older ones are encoded again.
+REMEMBERED = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -49,7 +51,7 @@ def byte_symbols() -> dict[str, int]:
 class Remembered(dict):
     """Values by key, made on first use; holds at most two generations of ``limit`` keys."""
 
-    def __init__(self, make, limit: int = REMEMBERED):
+    def __init__(self, make, limit: int):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
@@ -69,18 +71,21 @@ class BytePairCodec:
 
     def __init__(self, vocabulary: dict[str, int], merges: list, special: dict[str, int]):
         as_byte = byte_symbols()
-        self.bytes_of = {
-            i: bytes(as_byte[c] for c in token) for token, i in vocabulary.items() if token not in special
-        }
-        self.bytes_of |= {i: token.encode() for token, i in special.items()}
+        self.bytes_of = [b""] * (1 + max([*vocabulary.values(), *special.values()]))
+        for token, i in vocabulary.items():
+            if token not in special:
+                self.bytes_of[i] = bytes(as_byte[c] for c in token)
+        for token, i in special.items():
+            self.bytes_of[i] = token.encode()
         self.id_of_byte = [0] * 256
         for char, byte in as_byte.items():
             self.id_of_byte[byte] = vocabulary[char]
-        # Left and right id of a mergeable pair: its rank, from 1, and the merged id in one number.
-        self.pairs = {}
+        # By left id, then right id: a mergeable pair's rank and the merged id in one number.
+        pairs = [{} for _ in self.bytes_of]
         for rank, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.pairs[vocabulary[left] << 32 | vocabulary[right]] = (rank + 1) << 32 | vocabulary[left + right]
+            pairs[vocabulary[left]][vocabulary[right]] = rank << 32 | vocabulary[left + right]
+        self.after = [following.get for following in pairs]
         self.special = {token: array("I", [i]).tobytes() for token, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self.special_split = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
@@ -88,8 +93,7 @@ class BytePairCodec:
         self.chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
         pattern = SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")
         self.split = regex.compile(pattern).findall
-        self.ids_of_piece = Remembered(self.merge)
-        self.ids_of_chunk = Remembered(lambda chunk: b"".join(map(self.ids_of_piece.__getitem__, self.split(chunk))))
+        self.ids_of = Remembered(self.encode_chunk, REMEMBERED)
 
     @staticmethod
     def read(path: str) -> dict:
@@ -99,21 +103,39 @@ class BytePairCodec:
         special = {token["content"]: token["id"] for token in content["added_tokens"]}
         return {"vocabulary": content["model"]["vocab"], "merges": content["model"]["merges"], "special": special}
 
-    def merge(self, piece: str) -> bytes:
-        """The ids of one piece, packed as little-endian 32-bit numbers."""
-        ids = [self.id_of_byte[byte] for byte in piece.encode()]
-        n = len(ids)
-        find = self.pairs.get
-        # A rank is (pair's rank and merged id) * n + position: the smallest is the leftmost
-        # pair of lowest rank.  Each leaf of the tree stands for LEAF adjacent ranks.
-        ranks = [pair * n + at if (pair := find(ids[at] << 32 | ids[at + 1])) else NONE for at in range(n - 1)]
-        width = 1 << (max(1, n - 1) - 1 >> LEAF_BITS).bit_length()
-        if width == 1:
-            tree = [NONE, min(ranks, default=NONE)]
-        else:
-            tree = [NONE] * width + [min(ranks[a : a + LEAF], default=NONE) for a in range(0, width * LEAF, LEAF)]
-            for node in range(width - 1, 0, -1):
-                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    def encode_chunk(self, chunk: str) -> bytes:
+        """The ids of a chunk, packed as little-endian 32-bit numbers."""
+        if not (chunk.isascii() and chunk.lstrip(" ").isalpha()):
+            pieces = self.split(chunk)
+            if len(pieces) > 1:
+                return b"".join(map(self.ids_of.__getitem__, pieces))
+        ids = list(map(self.id_of_byte.__getitem__, chunk.encode()))
+        return array("I", self.merge_leaf(ids) if len(ids) <= LEAF + 1 else self.merge_tree(ids)).tobytes()
+
+    def merge_leaf(self, ids: list[int]) -> list[int]:
+        """``ids`` with all mergeable pairs merged, for a piece whose ranks fit in one leaf."""
+        after = self.after
+        ranks = [after[left](right, NONE) for left, right in pairwise(ids)]
+        while ranks and (best := min(ranks)) < NONE:
+            at = ranks.index(best)
+            merged = ids[at] = best & 0xFFFFFFFF
+            del ids[at + 1], ranks[at]
+            if at < len(ranks):
+                ranks[at] = after[merged](ids[at + 1], NONE)
+            if at:
+                ranks[at - 1] = after[ids[at - 1]](merged, NONE)
+        return ids
+
+    def merge_tree(self, ids: list[int]) -> list[int]:
+        """``ids`` with all mergeable pairs merged, for a piece of any length from two leaves on."""
+        n, pair_after = len(ids), self.after
+        # Ranks carry their position, so the smallest is the leftmost pair of lowest rank.
+        ranked = lambda left, at, right: pair * n + at if (pair := pair_after[left](right)) is not None else NONE
+        ranks = [ranked(left, at, right) for at, (left, right) in enumerate(pairwise(ids))]
+        width = 1 << (n - 2 >> LEAF_BITS).bit_length()
+        tree = [NONE] * width + [min(ranks[a : a + LEAF], default=NONE) for a in range(0, width * LEAF, LEAF)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while (best := tree[1]) < NONE:
             pair, at = divmod(best, n)
@@ -121,35 +143,33 @@ class BytePairCodec:
             gone = after[at]
             ids[gone] = -1
             after[at] = follow = after[gone]
+            changed = {at >> LEAF_BITS}
             if follow < n:
                 before[follow] = at
                 ranks[gone] = NONE
-                pair = find(merged << 32 | ids[follow])
-                ranks[at] = pair * n + at if pair else NONE
+                changed.add(gone >> LEAF_BITS)
+                ranks[at] = ranked(merged, at, ids[follow])
             else:
                 ranks[at] = NONE
             left = before[at]
             if left >= 0:
-                pair = find(ids[left] << 32 | merged)
-                ranks[left] = pair * n + left if pair else NONE
-            if width == 1:
-                tree[1] = min(ranks)
-                continue
-            for leaf in {max(left, 0) >> LEAF_BITS, min(at, n - 2) >> LEAF_BITS, min(gone, n - 2) >> LEAF_BITS}:
+                ranks[left] = ranked(ids[left], left, merged)
+                changed.add(left >> LEAF_BITS)
+            for leaf in changed:
                 node = width + leaf
-                tree[node] = min(ranks[leaf * LEAF : (leaf + 1) * LEAF], default=NONE)
+                tree[node] = min(ranks[leaf * LEAF : (leaf + 1) * LEAF])
                 while node > 1:
                     node >>= 1
                     tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        return array("I", [i for i in ids if i >= 0]).tobytes()
+        return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed; a special token's string becomes that token."""
         if self.special_split is None:
-            return b"".join(map(self.ids_of_chunk.__getitem__, self.chunks(text)))
+            return b"".join(map(self.ids_of.__getitem__, self.chunks(text)))
         parts = self.special_split.split(text)
         return b"".join(
-            self.special[part] if odd % 2 else b"".join(map(self.ids_of_chunk.__getitem__, self.chunks(part)))
+            self.special[part] if odd % 2 else b"".join(map(self.ids_of.__getitem__, self.chunks(part)))
             for odd, part in enumerate(parts)
         )
 

@@ -52,7 +52,7 @@ class Features:
     def __init__(self):
         self.of_word = Remembered(word_features, 200_000)
         # What holds for a whole text counts as ROLES features, or its many words outweigh it.
-        self.of_text = Remembered(lambda name: [crc32(f"{role} {name}".encode()) % BUCKETS for role in range(ROLES)])
+        self.of_text = Remembered(lambda name: [crc32(f"{role} {name}".encode()) % BUCKETS for role in range(ROLES)], 10_000)
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
