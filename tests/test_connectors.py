@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from tidewater.sources import catalog
-from tidewater.sources.topic import from_kafka_columns, kafka_options
+from tidewater.sources.tables import TOPIC
+from tidewater.sources.topic import (
+    accepted, decoded_landing, from_kafka_columns, kafka_options, read_landed, read_landed_stream,
+)
+from tidewater.streaming import ingest
 
 
 def test_kafka_reads_from_the_earliest_offset():
@@ -27,8 +31,11 @@ def test_kafka_columns_take_the_landed_names(spark):
 def test_iceberg_catalog_settings():
     # Made-up endpoint and credentials for the test.
     conf = catalog.iceberg_catalog_conf(
-        "lake", "jdbc:postgresql://db:5432/catalog", "s3://warehouse/", "user", "secret", "http://store:9000"
+        "lake", "jdbc:postgresql://db:5432/catalog", "s3://warehouse/", "user", "secret", "http://store:9000",
+        "store-key", "store-secret",
     )
+    assert conf["spark.sql.catalog.lake.s3.access-key-id"] == "store-key"
+    assert conf["spark.sql.catalog.lake.s3.secret-access-key"] == "store-secret"
     assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"
     assert conf["spark.sql.catalog.lake.uri"] == "jdbc:postgresql://db:5432/catalog"
     assert conf["spark.sql.catalog.lake.warehouse"] == "s3://warehouse/"
@@ -50,3 +57,46 @@ def test_kafka_write_options():
         "kafka.bootstrap.servers": "broker:9092",
         "topic": "iot-events",
     }
+
+
+def test_a_replayed_batch_is_not_committed_again(spark, monkeypatch):
+    # Stands in for an Iceberg table: its snapshots, and a writer that notes what it is given.
+    spark.sql("CREATE DATABASE commit_marks")
+    spark.sql("CREATE TABLE commit_marks.snapshots AS SELECT map('ingest-batch', 'query/0') AS summary")
+    rows, written = spark.range(3), []
+
+    class Writer:
+        def option(self, key, value):
+            written.append((key, value))
+            return self
+
+        def append(self):
+            written.append("appended")
+
+    monkeypatch.setattr(type(rows), "writeTo", lambda self, name: Writer())
+    catalog.append_commit(rows, "commit_marks", "query/0")
+    assert written == []
+    catalog.append_commit(rows, "commit_marks", "query/1")
+    assert written == [("snapshot-property.ingest-batch", "query/1"), "appended"]
+
+
+def test_broker_ingest_appends_accepted_readings_to_iceberg(spark, tiny, tmp_path, monkeypatch):
+    # The landed topic stands in for the broker, and a list for the Iceberg table.
+    created, committed = [], []
+    monkeypatch.setattr(ingest, "read_broker_stream", lambda spark, options: read_landed_stream(spark, tiny, TOPIC))
+    monkeypatch.setattr(catalog, "ensure_namespace", lambda spark, name: created.append(name))
+    monkeypatch.setattr(
+        catalog, "create_table_if_absent", lambda spark, name, location, **kind: created.append((name, location, kind))
+    )
+    monkeypatch.setattr(catalog, "append_commit", lambda rows, name, mark: committed.append((rows.count(), name, mark)))
+    query = ingest.ingest_broker_to_iceberg(
+        spark, "broker:9092", "iot-events", "lake.db.readings", str(tmp_path / "checkpoint"), ingest.AVAILABLE_NOW
+    )
+    query.awaitTermination()
+    assert created == [
+        "lake.db", ("lake.db.readings", None, {"fmt": "iceberg", "properties": {"format-version": "2"}})
+    ]
+    [(rows, name, mark)] = committed
+    copies = decoded_landing(read_landed(spark, tiny, TOPIC))
+    assert (rows, name) == (accepted(copies).count(), "lake.db.readings")
+    assert mark.endswith("/0")

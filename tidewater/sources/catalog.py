@@ -10,12 +10,16 @@ either the old folder or the new one, never a half-written mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.schema import reading_ddl
 
 READINGS_TABLE = "iot_events_iceberg"
 DEFAULT_NAMESPACE = "default"
 
+# The snapshot property that names the micro-batch a commit came from.
+COMMIT_MARK = "ingest-batch"
+
 
 def qualified(namespace: str, table: str) -> str:
     return f"{namespace}.{table}"
@@ -30,7 +34,7 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 def create_table_if_absent(
     spark: SparkSession,
     name: str,
-    location: str,
+    location: str | None,
     ddl: str | None = None,
     fmt: str = "parquet",
     properties: dict[str, str] | None = None,
@@ -38,16 +42,27 @@ def create_table_if_absent(
     """Ensure the readings table exists under ``name``; an existing table keeps its rows.
 
     ``fmt`` is ``parquet`` offline; with an Iceberg catalog configured (see
-    :func:`iceberg_catalog_conf`) pass ``iceberg`` and ``{'format-version': '2'}``.
+    :func:`iceberg_catalog_conf`) pass ``iceberg`` and ``{'format-version': '2'}``, and
+    no location to let the catalog place the table in its warehouse.
     """
     ddl = ddl or reading_ddl()
     options = " OPTIONS ('recursiveFileLookup' = 'true')" if fmt == "parquet" else ""
+    where = f" LOCATION '{location}'" if location else ""
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{options} LOCATION '{location}'{props}"
-    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{options}{where}{props}")
+
+
+def append_commit(rows: DataFrame, name: str, mark: str) -> None:
+    """Append ``rows`` to an Iceberg table in one commit labelled ``mark``, once.
+
+    The label is kept in the snapshot's summary, so a batch replayed after its commit
+    is found there and not appended again.
+    """
+    snapshots = rows.sparkSession.table(f"{name}.snapshots")
+    if snapshots.where(F.col("summary")[COMMIT_MARK] == mark).isEmpty():
+        rows.writeTo(name).option(f"snapshot-property.{COMMIT_MARK}", mark).append()
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -87,6 +102,8 @@ def iceberg_catalog_conf(
     jdbc_user: str | None = None,
     jdbc_password: str | None = None,
     s3_endpoint: str | None = None,
+    s3_access_key: str | None = None,
+    s3_secret_key: str | None = None,
 ) -> dict[str, str]:
     """Session settings that attach a JDBC-backed Iceberg catalog with an S3-compatible warehouse.
 
@@ -109,6 +126,10 @@ def iceberg_catalog_conf(
     if s3_endpoint:
         conf[f"{prefix}.s3.endpoint"] = s3_endpoint
         conf[f"{prefix}.s3.path-style-access"] = "true"
+    if s3_access_key is not None:
+        conf[f"{prefix}.s3.access-key-id"] = s3_access_key
+    if s3_secret_key is not None:
+        conf[f"{prefix}.s3.secret-access-key"] = s3_secret_key
     return conf
 
 
@@ -124,6 +145,7 @@ def s3a_conf(endpoint: str, access_key: str, secret_key: str, path_style: bool =
 
 
 __all__ = [
+    "append_commit",
     "create_table_if_absent",
     "describe_columns",
     "iceberg_catalog_conf",

@@ -93,6 +93,11 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def read_broker_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A live topic as a stream with the landed names, given :func:`kafka_options`."""
+    return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+
+
 def decoded_landing(messages: DataFrame, extra: dict | None = None) -> DataFrame:
     """Decode every landed row (copies included), keeping its position and broker time.
 
@@ -134,6 +139,7 @@ __all__ = [
     "from_kafka_columns",
     "kafka_options",
     "payload_text",
+    "read_broker_stream",
     "read_landed",
     "read_landed_stream",
 ]

@@ -23,7 +23,7 @@ from tidewater.schema import MESSAGE_KEY, QUARANTINE_SCHEMA, READING_COLUMNS
 from tidewater.session import new_run_dir, work_root
 from tidewater.sources import catalog
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
-from tidewater.sources.topic import accepted, read_landed_stream
+from tidewater.sources.topic import accepted, kafka_options, read_broker_stream, read_landed_stream
 from tidewater.streaming.delivery import Batch, Sink, batch_folder, run_delivery
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -45,6 +45,16 @@ def table_sink(spark: SparkSession, table: str, columns=READING_COLUMNS) -> Sink
     return write
 
 
+def iceberg_sink(table: str, columns=READING_COLUMNS) -> Sink:
+    """Append each batch's accepted readings to an Iceberg table, one commit per batch."""
+
+    def write(messages: DataFrame, batch_id: Batch) -> None:
+        mark = f"{batch_id.ledger.query_name()}/{int(batch_id)}"
+        catalog.append_commit(accepted(messages).select(*columns), table, mark)
+
+    return write
+
+
 def quarantine_sink(location: str) -> Sink:
     """Write each batch's rejected messages, with their raw text and reason, to a folder per batch."""
 
@@ -79,31 +89,62 @@ def start_ingest(
     spark: SparkSession,
     stream: DataFrame,
     table: str,
-    table_location: str,
+    table_location: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     extra_sinks: list[Sink] | None = None,
     extra: dict | None = None,
     columns=READING_COLUMNS,
     landed_copies: bool = True,
+    fmt: str = "parquet",
+    properties: dict[str, str] | None = None,
 ):
     """Ensure the readings table, then start appending the topic ``stream`` to it.
 
+    ``fmt`` and ``properties`` are those of the table: ``parquet``, or ``iceberg`` for a
+    table in an Iceberg catalog.
+
     Pass ``landed_copies=False`` when ``stream`` reads Kafka directly (see
     :func:`tidewater.sources.topic.kafka_options`).
     """
-    catalog.create_table_if_absent(spark, table, table_location)
-    sinks = [table_sink(spark, table, columns), *(extra_sinks or [])]
+    catalog.create_table_if_absent(spark, table, table_location, fmt=fmt, properties=properties)
+    readings = iceberg_sink(table, columns) if fmt == "iceberg" else table_sink(spark, table, columns)
+    sinks = [readings, *(extra_sinks or [])]
     return run_delivery(
         stream, checkpoint, sinks, extra=extra, trigger=trigger or EVERY_5_SECONDS, landed_copies=landed_copies
     )
 
 
-def start_quarantine(spark: SparkSession, stream: DataFrame, location: str, checkpoint: str, trigger=None):
+def ingest_broker_to_iceberg(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_offsets_per_trigger: int = 50_000_000,
+):
+    """Start appending a live topic, from its earliest offset, to an Iceberg table.
+
+    ``table`` is qualified by a catalog that the session knows (see
+    :func:`tidewater.sources.catalog.iceberg_catalog_conf`); its namespace and the table
+    are created if absent.  A backlog is read in batches of ``max_offsets_per_trigger``.
+    """
+    options = kafka_options(bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
+    catalog.ensure_namespace(spark, table.rpartition(".")[0])
+    return start_ingest(
+        spark, read_broker_stream(spark, options), table, None, checkpoint, trigger,
+        landed_copies=False, fmt="iceberg", properties={"format-version": "2"},
+    )
+
+
+def start_quarantine(
+    spark: SparkSession, stream: DataFrame, location: str, checkpoint: str, trigger=None, landed_copies: bool = True
+):
     """Start the quarantine query: every rejected message written once to ``location``."""
     extra = {"value_text": lambda: F.col("_text")}
     return run_delivery(stream, checkpoint, [quarantine_sink(location)], extra=extra,
-                        trigger=trigger or EVERY_5_SECONDS)
+                        trigger=trigger or EVERY_5_SECONDS, landed_copies=landed_copies)
 
 
 # --- jobs over a folder of landed topic tables ---------------------------------------------------
