@@ -18,6 +18,10 @@ from tidewater.session import apply_decoder_conf
 from tidewater.sources.tables import table_path
 
 
+# Landing files that one micro-batch reads, so that a backlog runs as batches of known size.
+FILES_PER_BATCH = 1000
+
+
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files give fewer splits than there are cores.
 
@@ -39,12 +43,13 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landed_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A landed topic table as a stream: every landing file is read once, in arrival order.
 
     The path is given as a one-file glob so that a single landed file can also be
-    followed; a folder of landing files works the same way.
+    followed; a folder of landing files works the same way.  With no
+    ``max_files_per_trigger`` the first micro-batch is the whole backlog.
     """
     path = table_path(data_dir, name)
     glob = path[:-1] + "[" + path[-1] + "]"

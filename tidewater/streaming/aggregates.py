@@ -30,7 +30,7 @@ from tidewater.functions.timecols import instant_micros, utc_wallclock, utc_wall
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
-from tidewater.sources.topic import accepted, decoded_landing, read_landed_stream
+from tidewater.sources.topic import FILES_PER_BATCH, accepted, decoded_landing, read_landed_stream
 from tidewater.streaming.delivery import Sink, batch_folder, ledger_for, run_delivery, write_batch
 from tidewater.streaming.ingest import AVAILABLE_NOW
 
@@ -205,7 +205,7 @@ HOURLY_STATS = PartialAggregate(
 
 
 def run_partial_aggregate(
-    spark: SparkSession, data_dir: str, label: str, aggregate: PartialAggregate, max_files_per_trigger=None
+    spark: SparkSession, data_dir: str, label: str, aggregate: PartialAggregate, max_files_per_trigger=FILES_PER_BATCH
 ) -> DataFrame:
     """Run a topic stream into a partial aggregate and return the answer after the last batch."""
     root = new_run_dir(spark, label)
@@ -285,7 +285,8 @@ def upsert_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_decoder_conf(spark)
-    return decoded_landing(read_landed_stream(spark, data_dir, TOPIC))
+    # Read as one batch, no part of the backlog is late for the watermark.
+    return decoded_landing(read_landed_stream(spark, data_dir, TOPIC, max_files_per_trigger=None))
 
 
 def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:

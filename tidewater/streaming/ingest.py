@@ -142,7 +142,8 @@ def start_quarantine(
     spark: SparkSession, stream: DataFrame, location: str, checkpoint: str, trigger=None, landed_copies: bool = True
 ):
     """Start the quarantine query: every rejected message written once to ``location``."""
-    extra = {"value_text": lambda: F.col("_text")}
+    # Accepted texts, nearly all of the topic, are not carried along.
+    extra = {"value_text": lambda: F.when(F.col("reason").isNotNull(), F.col("_text"))}
     return run_delivery(stream, checkpoint, [quarantine_sink(location)], extra=extra,
                         trigger=trigger or EVERY_5_SECONDS, landed_copies=landed_copies)
 
