@@ -42,6 +42,17 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
         assert rows[doc_id].decoded == library.decode(expected, skip_special_tokens=False) == (text or "")
 
 
+def test_words_of_one_leaf_and_of_several_merge_alike():
+    rng = random.Random(2)
+    codec = bpe.BytePairCodec(**bpe.BytePairCodec.read(tokenizer_path()))
+    library = Tokenizer.from_file(tokenizer_path())
+    for length in [*range(2, 70)] * 5:
+        word = "".join(rng.choice("theanrins") for _ in range(length))
+        ids = [codec.id_of_byte[byte] for byte in word.encode()]
+        expected = library.encode(word, add_special_tokens=False).ids
+        assert codec.merge_leaf(list(ids)) == codec.merge_tree(list(ids)) == expected
+
+
 def test_remembered_values_outlive_a_full_generation():
     made = []
     values = bpe.Remembered(lambda key: made.append(key) or key * 2, limit=2)
