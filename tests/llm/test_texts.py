@@ -134,15 +134,28 @@ def test_passages_stay_only_in_the_earliest_document(spark):
     docs = spark.createDataFrame([*((i, t, "kept") for i, t in texts.items()), (None, shared, "kept")], f"{DOCS}, removed string")
     rows = {row.doc_id: row for row in passages.remove_repeated_passages(docs).collect()}
     assert rows[2].text == texts[2] and rows[2].removed == []
-    # "Yes." stands in an earlier document too and follows a repeated passage.
+    # "Yes." is a line of an earlier document too.
     assert rows[5].text == "Only here first."
     assert rows[9].text == "Nine has   its own words."
     assert rows[None].text == shared and rows[11].text is None
-    assert rows[12].text == "" and rows[13].text == "Yes."
+    assert rows[12].text == "" and rows[13].text == ""
     cut = rows[5].removed[0]
     assert texts[5][cut.start : cut.end] == shared + "\nYes."
 
 
+def test_short_lines_go_but_short_sentences_stay_in_new_lines(spark):
+    texts = {
+        1: "All rights reserved.\nOne begins. I agree.\nNo.",
+        2: "Two begins. I agree.\nAll rights  reserved.\n \nTwo ends.\nAll rights reserved.",
+        3: "All rights reserved.\nThree begins.\nI agree. Three ends. No.\nNo. I agree.\nNo. Last words.",
+    }
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(spark.createDataFrame([*texts.items()], DOCS)).collect()}
+    assert rows[1].text == texts[1]
+    assert rows[2].text == "Two begins. I agree.\nTwo ends."
+    assert rows[3].text == "Three begins.\nI agree. Three ends. No.\nNo. Last words."
+    assert [texts[3][cut.start : cut.end] for cut in rows[3].removed] == ["All rights reserved.\n", "No. I agree.\n"]
+
+
 def test_an_exact_copy_is_left_empty_and_empty_tables_give_no_rows(spark):
     text = "One sentence of quite a few plain words. Another one with some more words."
     docs = spark.createDataFrame([(1, text), (2, text)], DOCS)

@@ -2,8 +2,10 @@
 
 Texts are cut into units at line breaks and sentence ends.  The digests of normalised
 units are grouped over the whole corpus and each stays with the earliest document, by
-id, that has it.  Every other occurrence is repeated text; it is removed where repeated
-units in a row make up enough words, so that short common sentences stay.
+id, that has it.  Every other occurrence is repeated text.  Lines of nothing but repeated
+text are removed whatever their length; in a line that also has text of its own, repeated
+sentences are removed where those in a row make up enough words, so that short common
+sentences stay in their context.
 """
 
 from __future__ import annotations
@@ -24,36 +26,49 @@ BREAKS = re.compile(r"(?<=[.!?]) +|\n+")
 
 
 def units(text: str) -> tuple[list[tuple[int, int]], list[bytes]]:
-    """Start and end of each unit in ``text``, and the digest of its lower-case words."""
-    spans, start = [], 0
-    for found in BREAKS.finditer(text):
-        if found.start() > start:
-            spans.append((start, found.start()))
-        start = found.end()
-    if start < len(text):
-        spans.append((start, len(text)))
-    return spans, [xxhash.xxh3_128_digest(" ".join(text[a:b].lower().split())) for a, b in spans]
+    """Start and end of each unit in ``text``, and the digest of its lower-case words.
+
+    White space alone is no unit.
+    """
+    spans, digests, start = [], [], 0
+    for end, following in [*(found.span() for found in BREAKS.finditer(text)), (len(text), len(text))]:
+        if words := text[start:end].lower().split():
+            spans.append((start, end))
+            digests.append(xxhash.xxh3_128_digest(" ".join(words)))
+        start = following
+    return spans, digests
 
 
 def without_repeats(text: str, kept: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without its repeated passages, and their offsets in the original.
 
     ``kept`` has the low halves of the digests that stay with this document; of a unit
-    that the document has several times, the first occurrence stays.
+    that the document has several times, the first occurrence stays.  Fewer than
+    ``min_words`` repeated words in a row stay where they share a line with other text.
     """
     spans, digests = units(text)
+    lows = np.frombuffer(b"".join(digests), np.int64)[1::2].tolist()
+    starts = [*(start for start, _ in spans), len(text)]
     removed: list[tuple[int, int]] = []
     seen: set[int] = set()
-    run: list[tuple[int, int]] = []
-    lows = np.frombuffer(b"".join(digests), np.int64)[1::2].tolist()
-    for span, low in zip([*spans, None], [*lows, None]):
-        if span and (low in seen or low not in kept):
-            run.append(span)
-        else:
-            seen.add(low)
-            if run and sum(len(text[a:b].split()) for a, b in run) >= min_words:
-                removed.append((run[0][0], span[0] if span else len(text)))
-            run = []
+
+    def begins_line(unit: int) -> bool:
+        return unit in (0, len(spans)) or "\n" in text[spans[unit - 1][1] : starts[unit]]
+
+    first = 0  # of the repeated units in a row before this one
+    for unit, low in enumerate([*lows, None]):
+        if low is not None and (low in seen or low not in kept):
+            continue
+        seen.add(low)
+        last = unit
+        if first < last and sum(len(text[a:b].split()) for a, b in spans[first:last]) < min_words:
+            while first < last and not begins_line(first):
+                first += 1
+            while first < last and not begins_line(last):
+                last -= 1
+        if first < last:
+            removed.append((starts[first], starts[last]))
+        first = unit + 1
     if not removed:
         return text, removed
     edges = [0, *(edge for span in removed for edge in span), len(text)]
@@ -65,6 +80,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and their places in ``removed``.
 
+    Repeated lines go whatever their length, repeated sentences within a line that has other
+    text from ``min_words`` words in a row.
     ``removed`` lists start and end (code points, end excluded) in the original text.  All
     rows stay; a copy of an earlier document is left with an empty text.  Null texts and
     rows without an id are left as they are.  Rows with equal ids count as one document.
