@@ -71,11 +71,6 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return _interval_micros(_col(later) - _col(earlier)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def utc_wallclock_instant(ts: Column | str) -> Column:
-    """A zoneless time as the instant with that wall-clock time in UTC (for watermarks)."""
-    return F.timestamp_micros(wallclock_micros(ts))
-
-
 def utc_wallclock(instant: Column | str) -> Column:
     """The zoneless UTC wall-clock time of an instant, whatever the session time zone."""
     micros = instant_micros(instant)

@@ -26,7 +26,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import instant_micros, utc_wallclock, utc_wallclock_instant, wallclock_hour
+from tidewater.functions.timecols import (
+    MICROS_PER_SECOND, instant_micros, utc_wallclock, wallclock_hour, wallclock_micros,
+)
+from tidewater.operators.skew import join_per_key
+from tidewater.plans.arrivals import device_clock_offsets
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
@@ -283,10 +287,34 @@ def upsert_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFram
 # --- native stateful operators ------------------------------------------------------------------
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=FILES_PER_BATCH) -> DataFrame:
     apply_decoder_conf(spark)
-    # Read as one batch, no part of the backlog is late for the watermark.
-    return decoded_landing(read_landed_stream(spark, data_dir, TOPIC, max_files_per_trigger=None))
+    return decoded_landing(read_landed_stream(spark, data_dir, TOPIC, max_files_per_trigger))
+
+
+def _punctual_readings(
+    spark: SparkSession, data_dir: str, root: str, lateness: str, max_files_per_trigger: int
+) -> DataFrame:
+    """Accepted readings that reached the broker within ``lateness`` of their ``event_time``, each once.
+
+    ``event_time`` is in UTC: the device's wall-clock time less its clock's offset (to the
+    quarter of an hour, from the messages landed so far), but never after the broker's time,
+    so no device moves the shared watermark ahead of the others.  Lateness is measured on
+    each message, as the watermark stands still within a micro-batch: what is dropped does
+    not depend on how a backlog is cut into batches.
+    """
+    clock = (F.round(F.col("median_offset_seconds") / 900) * 900).cast("bigint").alias("clock_offset")
+    device_clock_offsets(spark, data_dir).select("device_id", clock).write.parquet(f"{root}/clocks")
+    readings = accepted(_decoded_stream(spark, data_dir, max_files_per_trigger))
+    timed = join_per_key(readings, spark.read.parquet(f"{root}/clocks"), ["device_id"], how="left")
+    offset = F.coalesce("clock_offset", F.lit(0)) * MICROS_PER_SECOND
+    in_utc = F.timestamp_micros(wallclock_micros("event_ts") - offset)
+    return (
+        timed.withColumn("event_time", F.least(in_utc, "broker_ts"))
+        .where(F.col("broker_ts") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
+        .withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
+    )
 
 
 def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,19 +341,17 @@ def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_stats_with_watermark(
-    spark: SparkSession, data_dir: str, lateness: str = "2 hours"
+    spark: SparkSession, data_dir: str, lateness: str = "2 hours", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per-device hourly statistics emitted once each hour closes; later readings are dropped.
 
-    Event time is the reading's wall-clock time taken as UTC.  Loader copies share
-    their event time, so they are removed within the same watermark.
+    Hours are in UTC, by event times corrected for each device's clock.  A reading is late
+    if it reached the broker more than ``lateness`` after its event time.
     """
     root = new_run_dir(spark, "windowed")
-    msgs = accepted(_decoded_stream(spark, data_dir)).withColumn("event_time", utc_wallclock_instant("event_ts"))
+    readings = _punctual_readings(spark, data_dir, root, lateness, max_files_per_trigger)
     stats = (
-        msgs.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
-        .groupBy("device_id", F.window("event_time", "1 hour").alias("w"))
+        readings.groupBy("device_id", F.window("event_time", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.avg("temperature").alias("avg_temperature"),
@@ -354,25 +380,27 @@ def windowed_stats_with_watermark(
 
 
 def streaming_device_sessions(
-    spark: SparkSession, data_dir: str, gap: str = "30 minutes", lateness: str = "2 hours"
+    spark: SparkSession,
+    data_dir: str,
+    gap: str = "30 minutes",
+    lateness: str = "2 hours",
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-device activity sessions from the stream, emitted once a session can no longer grow.
 
     A session is a run of readings each less than ``gap`` after the one before;
     Spark's session windows merge readings as they arrive, and a session is
     written once the watermark (latest event time minus ``lateness``) passes
-    its end.  Readings later than the watermark are dropped.  Loader copies
-    share their event time and are removed within the same watermark.
+    its end.  Times are in UTC, corrected for each device's clock.  Readings that
+    reached the broker more than ``lateness`` after their event time are dropped.
     """
     root = new_run_dir(spark, "sessions")
-    msgs = accepted(_decoded_stream(spark, data_dir)).withColumn("event_time", utc_wallclock_instant("event_ts"))
+    readings = _punctual_readings(spark, data_dir, root, lateness, max_files_per_trigger)
     sessions = (
-        msgs.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
-        .groupBy("device_id", F.session_window("event_time", gap).alias("s"))
+        readings.groupBy("device_id", F.session_window("event_time", gap).alias("s"))
         .agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
+            utc_wallclock(F.min("event_time")).alias("session_start"),
+            utc_wallclock(F.max("event_time")).alias("session_end"),
             F.count(F.lit(1)).alias("n_rows"),
             F.avg("temperature").alias("avg_temperature"),
         )
