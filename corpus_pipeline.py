@@ -31,10 +31,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The first document, by id, of each group of near duplicates.
+
+    Of rows with the same id one stays, the least by its other columns.  Rows without an id
+    all stay, as none of them can be told to be first.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    single = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(others).alias("row")).select("doc_id", "row.*")
+    first = simhash.near_duplicates(single).where("doc_id = component_id").select("doc_id")
+    kept = single.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

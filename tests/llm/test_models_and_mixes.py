@@ -116,6 +116,16 @@ def test_pipeline_keeps_good_documents_once(spark, tiny):
     assert 0 < tokens.select("doc_id").distinct().count() < docs.count()
 
 
+def test_documents_without_an_id_stay_and_repeated_ids_come_once(spark):
+    import corpus_pipeline
+
+    one, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b", "c"))
+    rows = [(1, one), (2, one), (3, other), (3, other), (4, third), (4, third + " d"), (None, "e f g h"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (3, other), (4, third), (None, "e f g h"), (None, one)], key=str)
+
+
 def test_jobs_take_odd_tables(spark, odd):
     for job, table in (
         (jobs.document_grades, "documents"),
