@@ -59,11 +59,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document in the mix, checked to decode to its text."""
+    """The token ids of every document in the mix; fails if any do not decode to its text."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = bpe.encode_and_decode(docs, tokenizer)
+    differs = F.raise_error(F.format_string("the tokens of document %s do not decode to its text", F.col("doc_id").cast("string")))
+    n_chars = F.when(F.col("exact"), F.length("decoded")).otherwise(differs.cast("int"))
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", F.length("decoded").alias("n_chars")
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", n_chars.alias("n_chars")
     )
 
 

@@ -126,6 +126,24 @@ def test_documents_without_an_id_stay_and_repeated_ids_come_once(spark):
     assert sorted(kept, key=str) == sorted([(1, one), (3, other), (4, third), (None, "e f g h"), (None, one)], key=str)
 
 
+def test_tokens_that_decode_to_another_text_fail(spark, tmp_path, monkeypatch):
+    import json
+    import os
+
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "b c"), (2, None)], "doc_id bigint, text string")
+    assert [row.n_chars for row in corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()] == [3, 0]
+    # Made up: a tokenizer with a special token whose id is that of the letter "b".
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    tokenizer["added_tokens"].append(tokenizer["added_tokens"][0] | {"content": "a", "id": tokenizer["model"]["vocab"]["b"]})
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps(tokenizer), encoding="utf-8")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(Exception, match="do not decode to its text"):
+        corpus_pipeline.encode(spark, docs.where("doc_id = 1"), "").collect()
+
+
 def test_jobs_take_odd_tables(spark, odd):
     for job, table in (
         (jobs.document_grades, "documents"),

@@ -183,7 +183,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id"
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file, read on the driver.
     Returns one row per row of ``docs``: the id column, ``ids`` (binary: little-endian
-    unsigned 32-bit ids) and ``decoded``.  A null text counts as empty and has no ids;
+    unsigned 32-bit ids), ``decoded`` and ``exact``, whether that equals the document's
+    text.  A null text counts as empty and has no ids;
     repeated rows are encoded each; an empty table gives no rows.
     """
     parts = docs.sparkSession.sparkContext.broadcast(BytePairCodec.read(tokenizer))
@@ -191,10 +192,13 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(**parts.value)
         for batch in in_slices(batches):
-            ids = [codec.encode(text or "") for text in batch.column(1).to_pylist()]
-            decoded = pa.array(map(codec.decode, ids), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), decoded], ["id", "ids", "decoded"])
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            ids = [codec.encode(text) for text in texts]
+            decoded = [codec.decode(packed) for packed in ids]
+            exact = [a == b for a, b in zip(texts, decoded)]
+            columns = [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string()), pa.array(exact, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded", "exact"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    encoded = docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, ids binary, decoded string")
+    encoded = docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, ids binary, decoded string, exact boolean")
     return encoded.withColumnRenamed("id", id_column)
