@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, nearest, passages, quality, simhash, webtext
+from tidewater.llm import bpe, lexical, nearest, passages, quality, simhash, webtext
 from tidewater.llm.common import read_table
 
 # Grades of rated documents: toxic, then of low quality, then good.
@@ -68,3 +68,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = webtext.extract_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical.rank_documents(docs, read_table(spark, data_dir, "benchmark").select("item_id", "text"))
