@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, lexical, nearest, passages, quality, simhash, webtext
+from tidewater.llm import bpe, lexical, nearest, packing, passages, quality, simhash, webtext
 from tidewater.llm.common import read_table
 
 # Grades of rated documents: toxic, then of low quality, then good.
@@ -19,6 +19,9 @@ GOOD = 2
 # A document is kept if it is at least this likely to be good.
 LEAST_CHANCE = 0.5
 
+# Tokens in a training sequence.
+SEQUENCE_SIZE = 2048
+
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
@@ -74,3 +77,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that share the most telling words with each benchmark item."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lexical.rank_documents(docs, read_table(spark, data_dir, "benchmark").select("item_id", "text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens, with their digest, in as few training sequences as possible."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_SIZE)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_SIZE)
