@@ -301,7 +301,7 @@ def test_broker_batches_skip_copy_removal(spark, tiny, tmp_path):
 
 def test_late_offsets_second_queries_and_moved_tables(spark, tiny, tmp_path):
     """Messages land once: out of offset order, from a second query, and after the table moved."""
-    from tidewater.sources import catalog
+    from tidewater.sources import catalog, versions
     from tidewater.sources.topic import read_landed
     from tidewater.streaming.delivery import TopicDelivery
 
@@ -317,7 +317,7 @@ def test_late_offsets_second_queries_and_moved_tables(spark, tiny, tmp_path):
 
         # The table's contents move to a new folder; the last batch is then replayed.
         rows = spark.table(table).count()
-        catalog.replace_contents(spark, table, spark.table(table), str(tmp_path / "moved"))
+        versions.rewrite(spark, table, lambda kept: kept, "move", str(tmp_path / "moved"))
         delivery(landed.where(F.col("msg_offset") <= middle + 10), 1)
         assert spark.table(table).count() == rows
 

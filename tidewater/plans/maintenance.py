@@ -1,8 +1,9 @@
 """Jobs that rewrite, extend or export the readings table.
 
 Every job that changes a table's rows writes a complete new folder and then
-repoints the table (see :func:`tidewater.sources.catalog.replace_contents`),
-or appends a new folder in one write; readers never see a partial result.
+repoints the table, or appends a new folder in one write; readers never see a
+partial result.  The table's record of commits (:mod:`tidewater.sources.versions`)
+names each change.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tidewater.functions.format import reading_message
 from tidewater.plans.reconcile import missing_from_table
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import new_run_dir
-from tidewater.sources import catalog
+from tidewater.sources import catalog, versions
 from tidewater.sources.tables import TOPIC, load_readings
 from tidewater.sources.topic import accepted, decoded_messages, read_landed_stream
 from tidewater.streaming.delivery import run_delivery
@@ -97,9 +98,7 @@ def write_readings_partitioned_by_day(spark: SparkSession, data_dir: str) -> Dat
 
 def dedup_table(spark: SparkSession, table: str) -> DataFrame:
     """Replace a table's contents by its distinct rows (NULL equals NULL, doubles by value)."""
-    location = catalog.table_location(spark, table)
-    new_location = f"{location.rstrip('/')}-dedup-{uuid.uuid4().hex[:8]}"
-    return catalog.replace_contents(spark, table, spark.table(table).distinct(), new_location)
+    return versions.rewrite(spark, table, DataFrame.distinct, "dedup")
 
 
 def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -108,22 +107,18 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
     Partitions are merged without a shuffle (``coalesce``); the file count comes
     from the row count and the target rows per file.
     """
-    current = spark.table(table)
-    n_rows = current.count()
-    n_files = max(1, math.ceil(n_rows / rows_per_file))
-    n_files = min(n_files, max(1, len(current.inputFiles())))
-    location = catalog.table_location(spark, table)
-    new_location = f"{location.rstrip('/')}-compact-{uuid.uuid4().hex[:8]}"
-    return catalog.replace_contents(spark, table, current.coalesce(n_files), new_location)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        n_files = max(1, math.ceil(rows.count() / rows_per_file))
+        return rows.coalesce(min(n_files, max(1, len(rows.inputFiles()))))
+
+    return versions.rewrite(spark, table, merged, "compact")
 
 
 def backfill_missing(spark: SparkSession, table: str, messages: DataFrame) -> DataFrame:
     """Insert-only merge: append each decoded topic reading the table lacks, keyed by
     (device_id, event_ts, record_id); existing rows are untouched and a rerun adds nothing."""
-    missing = missing_from_table(messages, spark.table(table))
-    location = catalog.table_location(spark, table)
-    missing.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}")
-    spark.catalog.refreshTable(table)
+    versions.append(spark, table, missing_from_table(messages, spark.table(table)), "backfill")
     return spark.table(table)
 
 

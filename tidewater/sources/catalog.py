@@ -1,10 +1,9 @@
-"""The readings table in the catalog, atomic content swaps, and catalog connector settings.
+"""The readings table in the catalog, and catalog connector settings.
 
 Offline the readings table is a Parquet table in the session catalog whose
 data files sit in one folder per ingest micro-batch (``recursiveFileLookup``
-lets the table read them all).  Contents are replaced atomically by writing a
-complete new folder and pointing the table at it: a reader plans against
-either the old folder or the new one, never a half-written mix.
+lets the table read them all).  :mod:`tidewater.sources.versions` records its commits
+and replaces its contents.
 """
 
 from __future__ import annotations
@@ -71,18 +70,6 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
-def replace_contents(spark: SparkSession, name: str, contents: DataFrame, new_location: str) -> DataFrame:
-    """Replace a table's rows atomically: write ``contents`` to a new folder, then repoint the table.
-
-    The previous folder is left untouched, so a reader already running keeps
-    its files, and the previous state stays available for audits.
-    """
-    contents.write.mode("errorifexists").parquet(new_location)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def show_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Permanent tables of a namespace; temporary views are left out."""
     return spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary")
@@ -149,7 +136,6 @@ __all__ = [
     "create_table_if_absent",
     "describe_columns",
     "iceberg_catalog_conf",
-    "replace_contents",
     "s3a_conf",
     "show_tables",
     "table_location",

@@ -8,7 +8,7 @@ is exactly-once across restarts (see :mod:`tidewater.streaming.delivery`).
 
 The table operations built on the ingest layout live here too: listing and
 describing the published readings table, reading the table as of an earlier
-micro-batch, and rolling it back to one.
+commit, and rolling it back to one.
 """
 
 from __future__ import annotations
@@ -21,26 +21,21 @@ from pyspark.sql import functions as F
 from tidewater.functions.format import debug_line
 from tidewater.schema import MESSAGE_KEY, QUARANTINE_SCHEMA, READING_COLUMNS
 from tidewater.session import new_run_dir, work_root
-from tidewater.sources import catalog
+from tidewater.sources import catalog, versions
 from tidewater.sources.tables import TOPIC, TOPIC_AFTER_STOP
 from tidewater.sources.topic import accepted, kafka_options, read_broker_stream, read_landed_stream
-from tidewater.streaming.delivery import Batch, Sink, batch_folder, run_delivery
+from tidewater.streaming.delivery import Batch, Sink, run_delivery
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 
 
 def table_sink(spark: SparkSession, table: str, columns=READING_COLUMNS) -> Sink:
-    """Append each batch's accepted readings to a catalog table, one folder per batch.
-
-    The table's folder is looked up per batch, so a table repointed by a
-    maintenance job (compaction, rollback) receives the following batches.
-    """
+    """Append each batch's accepted readings to a catalog table, one folder and one commit per batch."""
 
     def write(messages: DataFrame, batch_id: Batch) -> None:
-        location = catalog.table_location(spark, table)
-        batch_id.land(accepted(messages).select(*columns), location, table)
-        spark.catalog.refreshTable(table)
+        rows = accepted(messages).select(*columns)
+        versions.append(spark, table, rows, "ingest", batch_id.ledger.query_name(), int(batch_id))
 
     return write
 
@@ -273,29 +268,17 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.describe_columns(spark, _ensure_named_table(spark, data_dir))
 
 
-def read_table_as_of(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """The readings table as it stood after ingest micro-batch ``batch_id`` committed.
-
-    Each micro-batch's rows sit in their own folder, so the table at an earlier
-    commit is the union of the folders of batches up to that one.
-    """
-    location = catalog.table_location(spark, table)
-    files = spark.read.schema(spark.table(table).schema).option("recursiveFileLookup", "true").parquet(location)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-(\d+)[^/]*/[^/]*$", 1).cast("bigint")
-    return files.where(batch <= batch_id)
-
+def read_table_as_of(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The readings table as it stood after its commit ``version``, counted from 0 over all writers."""
+    return versions.commit_log(spark, table).read(spark.table(table).schema, version)
 
-def rollback_to(spark: SparkSession, table: str, batch_id: int, new_location: str) -> DataFrame:
-    """Return the table to its state after micro-batch ``batch_id``, swapping its contents atomically."""
-    snapshot = read_table_as_of(spark, table, batch_id)
-    snapshot.write.mode("errorifexists").parquet(batch_folder(new_location, batch_id))
-    return _repoint(spark, table, new_location)
 
+def rollback_to(spark: SparkSession, table: str, version: int, new_location: str | None = None) -> DataFrame:
+    """Return the table to its state after commit ``version``, swapping its contents atomically.
 
-def _repoint(spark: SparkSession, table: str, location: str) -> DataFrame:
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    The rollback is a commit of its own, so the states it undoes can still be read.
+    """
+    return versions.rewrite(spark, table, lambda rows: rows, "rollback", new_location, version)
 
 
 def _two_commits(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str]:
