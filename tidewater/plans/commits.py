@@ -45,21 +45,30 @@ def merged_ranges(log: DataFrame) -> DataFrame:
     )
 
 
-def appended_by_commit(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """Per commit of ``log``: the messages it covers, accepted, rejected and appended before.
+def covered_by_commits(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Each message of ``messages`` with every commit of ``log`` that covers it.
 
-    ``messages`` has partition_no, msg_offset and ``is_accepted``; copies of a message
-    count once.  A commit that covers none of them has zeros.
+    Copies of a message count once.  Its own columns stay; ``span`` and the range's columns
+    (``commit_id``, ``committed_at``, ``first_offset``, ``last_offset``) are added.
     """
     spanned = (
-        messages.select("partition_no", _span("msg_offset").alias("span"), "msg_offset", "is_accepted")
+        messages.withColumn("span", _span("msg_offset"))
         # One shuffle serves the removal of copies, the join and the order of commits.
         .repartition("partition_no", "span")
         .dropDuplicates(["partition_no", "span", "msg_offset"])
     )
     touched = F.sequence(_span("first_offset"), _span("last_offset"))
     ranges = merged_ranges(log).withColumn("span", F.explode(touched))
-    covered = spanned.join(ranges, ["partition_no", "span"]).where("msg_offset BETWEEN first_offset AND last_offset")
+    return spanned.join(ranges, ["partition_no", "span"]).where("msg_offset BETWEEN first_offset AND last_offset")
+
+
+def appended_by_commit(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Per commit of ``log``: the messages it covers, accepted, rejected and appended before.
+
+    ``messages`` has partition_no, msg_offset and ``is_accepted``; copies of a message
+    count once.  A commit that covers none of them has zeros.
+    """
+    covered = covered_by_commits(messages.select("partition_no", "msg_offset", "is_accepted"), log)
     commits_in_turn = Window.partitionBy("partition_no", "span", "msg_offset").orderBy("committed_at", "commit_id")
     counts = (
         covered.withColumn("turn", F.row_number().over(commits_in_turn))

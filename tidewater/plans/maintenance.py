@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.decode import field_value
 from tidewater.functions.format import reading_message
 from tidewater.plans.reconcile import missing_from_table
-from tidewater.schema import READING_COLUMNS
+from tidewater.schema import READING_COLUMNS, READING_SCHEMA
 from tidewater.session import new_run_dir
 from tidewater.sources import catalog, versions
 from tidewater.sources.tables import TOPIC, load_readings
 from tidewater.sources.topic import accepted, decoded_messages, read_landed_stream
+from tidewater.sources.versions import TableLog, read_folders
 from tidewater.streaming.delivery import run_delivery
 from tidewater.streaming.ingest import AVAILABLE_NOW, table_sink
 
@@ -122,11 +123,80 @@ def backfill_missing(spark: SparkSession, table: str, messages: DataFrame) -> Da
     return spark.table(table)
 
 
+def rows_changed_between(spark: SparkSession, table: str, older: int, newer: int) -> DataFrame:
+    """The distinct rows whose number of copies differs between two commits of a table, with ``n_change``.
+
+    ``n_change`` is the copies after commit ``newer`` minus those after ``older``; adding them
+    to the older version gives the newer one.  NULL equals NULL, NaN equals NaN and doubles
+    are compared by value.  Folders that both versions have are not read.
+    """
+    log, schema = versions.commit_log(spark, table), spark.table(table).schema
+    before, after = log.folders(older), log.folders(newer)
+    gone = read_folders(spark, before.keys() - after.keys(), schema).withColumn("n_change", F.lit(-1))
+    come = read_folders(spark, after.keys() - before.keys(), schema).withColumn("n_change", F.lit(1))
+    changes = gone.union(come).groupBy(*schema.names).agg(F.sum("n_change").alias("n_change"))
+    return changes.where("n_change <> 0")
+
+
 def backfill_from_topic(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Backfill ``table`` from the accepted messages of the landed topic."""
     return backfill_missing(spark, table, accepted(decoded_messages(spark, data_dir, TOPIC)))
 
 
+# --- tables kept by day ---------------------------------------------------------------------------------
+
+# What the record of commits calls the compaction of single dates.
+DAY_COMPACTION = "compact-days"
+
+
+def append_by_day(log: TableLog, readings: DataFrame) -> None:
+    """Append ``readings``, in one commit, to a table whose files each hold one event date.
+
+    The table is known by its record of commits alone; it is read through :meth:`TableLog.read`.
+    """
+    added = write_days(log, readings)
+    while not log.add(log.last() + 1, "append", added):
+        pass
+
+
+def write_days(log: TableLog, readings: DataFrame) -> dict[str, str]:
+    """Write ``readings`` into new folders, one for each event date; gives the folders and their dates."""
+    folder = f"{log.location}_data/{uuid.uuid4().hex[:12]}"
+    write_partitioned_by_day(readings, folder)
+    return {path: path.rpartition("event_date=")[2] for path in log.subfolders(folder) if "event_date=" in path}
+
+
+def compact_touched_days(log: TableLog) -> DataFrame:
+    """Rewrite the event dates that received rows since the last compaction into fewer, larger files.
+
+    The files of all other dates stay as they are.  All dates change in one commit, so a
+    reader sees the old files or the new ones; rows that are appended meanwhile are neither
+    lost nor taken for compacted.  Returns each date with ``n_rows``, all its rows, and
+    ``n_new``, those appended since the last compaction; nothing if there are none.  The cost
+    follows the dates touched, not the size of the table.
+    """
+    last, fresh = log.last(), {}
+    number, compacted = last, -1
+    while number > compacted:
+        commit = log.commit(number)
+        if commit["kind"] == DAY_COMPACTION:
+            # Commits that overtook that compaction are not part of it.
+            compacted = max(compacted, commit["up_to"])
+        else:
+            fresh |= commit["added"]
+        number -= 1
+    days = set(fresh.values())
+    old = [folder for folder, day in log.folders(last).items() if day in days]
+    read = lambda folders: with_event_date(read_folders(log.spark, folders, READING_SCHEMA))
+    added = write_days(log, read(old).drop("event_date")) if old else {}
+    while old and not log.add(log.last() + 1, DAY_COMPACTION, added, removed=old, up_to=last):
+        if not set(old) <= log.folders().keys():
+            raise RuntimeError("another job rewrote the same dates at the same time; run this one again")
+    rows = read(added).groupBy("event_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    new = read(fresh).groupBy("event_date").agg(F.count(F.lit(1)).alias("n_new"))
+    return rows.join(new, rows["event_date"].eqNullSafe(new["event_date"])).select(rows["event_date"], "n_rows", "n_new")
+
+
 # --- schema evolution -------------------------------------------------------------------------------
 
 NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
