@@ -131,15 +131,6 @@ def test_upsert_keeps_newest_reading_per_device(spark, odd):
     assert_same_rows(aggregates.upsert_latest_reading_stream(spark, odd), expected)
 
 
-@pytest.mark.parametrize("lateness", ["2 hours"])
-def test_watermarked_windows_are_closed_hours(spark, tiny, lateness):
-    got = aggregates.windowed_stats_with_watermark(spark, tiny, lateness)
-    rows = got.collect()
-    assert rows
-    assert all((r["window_end"] - r["window_start"]).total_seconds() == 3600 for r in rows)
-    assert got.select("device_id", "window_start").distinct().count() == len(rows)
-
-
 def test_partials_fold_and_read_back(spark, odd, tmp_path):
     """Folding every two batches gives the same answer as counting in one batch job."""
     from dataclasses import replace
@@ -164,62 +155,6 @@ def test_partials_fold_and_read_back(spark, odd, tmp_path):
     assert (tmp_path / "partials" / "fold-000000000003").exists()
 
 
-def _punctual(data_dir):
-    """Accepted messages at most two hours late, their ``event_ts`` in UTC by their device's clock."""
-    import pandas as pd
-
-    decoded = plain_decoder.decoded_topic(f"{data_dir}/sensor_messages.parquet")
-    acc = decoded[decoded["reason"].isna()].copy()
-    # Seconds as numbers: clock resets and odd years may lie outside pandas' range of times.
-    ahead = pd.Series([(e - b).total_seconds() for e, b in zip(acc["event_ts"], acc["broker_ts"])], acc.index)
-    clock = ahead.groupby(acc["device_id"]).transform("median").fillna(0)
-    late = (((clock / 900 + 0.5) // 1 * 900) - ahead).clip(lower=0)
-    acc = acc[late <= 7200].copy()
-    acc["event_ts"] = acc["broker_ts"] - pd.to_timedelta(late[late <= 7200].round(6), unit="s").dt.round("us")
-    return acc
-
-
-def _as_readings(spark, frame):
-    columns = ["device_id", "event_ts", "temperature", "humidity", "record_id"]
-    rows = [
-        (None if d != d else d, e.to_pydatetime(), *(None if v is None else float(v) for v in (t, h)), None)
-        for d, e, t, h, _ in frame[columns].itertuples(index=False)
-    ]
-    return spark.createDataFrame(
-        rows, "device_id string, event_ts timestamp_ntz, temperature double, humidity double, record_id bigint"
-    )
-
-
-def test_watermarked_windows_equal_closed_hours_of_the_batch_stats(spark, odd):
-    """Only punctual readings count, and only hours that end at or before the watermark
-    (latest event time minus the lateness) are emitted."""
-    import datetime as dt
-
-    from tidewater.plans import readings
-
-    table = _as_readings(spark, _punctual(odd))
-    hourly = readings.device_hour_stats(table).toPandas()
-    watermark = table.agg(F.max("event_ts")).first()[0] - dt.timedelta(hours=2)
-    expected = hourly[hourly["window_end"] <= watermark]
-    assert len(expected)
-    got = aggregates.windowed_stats_with_watermark(spark, odd, "2 hours")
-    assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
-    assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
-
-
-def test_batch_size_does_not_change_watermarked_results(spark, tiny, tmp_path):
-    """A backlog read file by file gives the windows and sessions of one large batch."""
-    landed = spark.read.parquet(f"{tiny}/sensor_messages.parquet")
-    edges = landed.agg(F.percentile_approx(F.unix_micros("broker_ts"), [0.25, 0.5, 0.75])).first()[0]
-    part = sum((F.unix_micros("broker_ts") > edge).cast("int") for edge in edges)
-    for i in range(4):
-        landed.where(part == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "sensor_messages.parquet"))
-    for job in (aggregates.windowed_stats_with_watermark, aggregates.streaming_device_sessions):
-        whole = job(spark, tiny)
-        assert whole.count()
-        assert_same_rows(job(spark, str(tmp_path), max_files_per_trigger=1), whole.toPandas(), rel=1e-9, abs_tol=1e-9)
-
-
 def test_replay_scan_and_ensure_jobs(spark, tiny):
     landed = spark.read.parquet(f"{tiny}/sensor_messages.parquet")
     replayed = ingest.stream_replay_earliest(spark, tiny)
@@ -229,22 +164,6 @@ def test_replay_scan_and_ensure_jobs(spark, tiny):
     assert_same_rows(ingest.create_table_if_absent(spark, tiny), expected)
 
 
-def test_streamed_sessions_equal_closed_batch_sessions(spark, odd):
-    """The emitted sessions are the batch sessions of the punctual readings that ended at
-    least one gap before the watermark."""
-    import datetime as dt
-
-    from tidewater.plans import readings
-
-    table = _as_readings(spark, _punctual(odd))
-    batch = readings.sessions(table).toPandas()
-    watermark = table.agg(F.max("event_ts")).first()[0] - dt.timedelta(hours=2)
-    expected = batch[batch["session_end"] + dt.timedelta(minutes=30) <= watermark]
-    assert len(expected)
-    got = aggregates.streaming_device_sessions(spark, odd)
-    assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
-
-
 def test_ingest_over_many_micro_batches(spark, odd, tmp_path):
     """Landing files read one per micro-batch give the same table as one big batch."""
     from tidewater.sources.topic import read_landed, read_landed_stream

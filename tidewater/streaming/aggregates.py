@@ -13,8 +13,7 @@ Three patterns, each restart-safe:
   where the combine step keeps the newer reading per device, so merging the
   same batch twice changes nothing.
 * **Native stateful operators** where the state is the point: de-duplication
-  of readings by content key remembers keys in Spark's state store, and
-  closed event-time windows come from a watermarked window aggregation.
+  of readings by content key remembers keys in Spark's state store.
 """
 
 from __future__ import annotations
@@ -26,11 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import (
-    MICROS_PER_SECOND, instant_micros, utc_wallclock, wallclock_hour, wallclock_micros,
-)
-from tidewater.operators.skew import join_per_key
-from tidewater.plans.arrivals import device_clock_offsets
+from tidewater.functions.timecols import instant_micros, wallclock_hour
 from tidewater.schema import READING_COLUMNS
 from tidewater.session import apply_decoder_conf, new_run_dir
 from tidewater.sources.tables import TOPIC
@@ -155,10 +150,10 @@ DEVICE_COUNTS = PartialAggregate(
 # --- hourly statistics per device ---------------------------------------------------------------
 
 
-def _hourly_partial(messages: DataFrame) -> DataFrame:
+def _hourly_partial(messages: DataFrame, *keys: str) -> DataFrame:
     return (
         accepted(messages)
-        .groupBy("device_id", wallclock_hour("event_ts").alias("window_start"))
+        .groupBy(*keys, "device_id", wallclock_hour("event_ts").alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("temperature").alias("n_temperature"),
@@ -292,31 +287,6 @@ def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=FI
     return decoded_landing(read_landed_stream(spark, data_dir, TOPIC, max_files_per_trigger))
 
 
-def _punctual_readings(
-    spark: SparkSession, data_dir: str, root: str, lateness: str, max_files_per_trigger: int
-) -> DataFrame:
-    """Accepted readings that reached the broker within ``lateness`` of their ``event_time``, each once.
-
-    ``event_time`` is in UTC: the device's wall-clock time less its clock's offset (to the
-    quarter of an hour, from the messages landed so far), but never after the broker's time,
-    so no device moves the shared watermark ahead of the others.  Lateness is measured on
-    each message, as the watermark stands still within a micro-batch: what is dropped does
-    not depend on how a backlog is cut into batches.
-    """
-    clock = (F.round(F.col("median_offset_seconds") / 900) * 900).cast("bigint").alias("clock_offset")
-    device_clock_offsets(spark, data_dir).select("device_id", clock).write.parquet(f"{root}/clocks")
-    readings = accepted(_decoded_stream(spark, data_dir, max_files_per_trigger))
-    timed = join_per_key(readings, spark.read.parquet(f"{root}/clocks"), ["device_id"], how="left")
-    offset = F.coalesce("clock_offset", F.lit(0)) * MICROS_PER_SECOND
-    in_utc = F.timestamp_micros(wallclock_micros("event_ts") - offset)
-    return (
-        timed.withColumn("event_time", F.least(in_utc, "broker_ts"))
-        .where(F.col("broker_ts") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["partition_no", "msg_offset"])
-    )
-
-
 def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each distinct (device_id, event_ts, record_id) once, however late a repeat comes.
 
@@ -338,82 +308,3 @@ def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         query = writer.start()
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
-
-
-def windowed_stats_with_watermark(
-    spark: SparkSession, data_dir: str, lateness: str = "2 hours", max_files_per_trigger: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Per-device hourly statistics emitted once each hour closes; later readings are dropped.
-
-    Hours are in UTC, by event times corrected for each device's clock.  A reading is late
-    if it reached the broker more than ``lateness`` after its event time.
-    """
-    root = new_run_dir(spark, "windowed")
-    readings = _punctual_readings(spark, data_dir, root, lateness, max_files_per_trigger)
-    stats = (
-        readings.groupBy("device_id", F.window("event_time", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("humidity").alias("avg_humidity"),
-        )
-        .select(
-            "device_id",
-            utc_wallclock("w.start").alias("window_start"),
-            utc_wallclock("w.end").alias("window_end"),
-            "n_rows", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
-        )
-    )
-    writer = (
-        stats.writeStream.format("parquet")
-        .option("path", f"{root}/table")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(**AVAILABLE_NOW)
-    )
-    with stateful_start(spark, large_state=False):
-        query = writer.start()
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
-
-
-def streaming_device_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    gap: str = "30 minutes",
-    lateness: str = "2 hours",
-    max_files_per_trigger: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Per-device activity sessions from the stream, emitted once a session can no longer grow.
-
-    A session is a run of readings each less than ``gap`` after the one before;
-    Spark's session windows merge readings as they arrive, and a session is
-    written once the watermark (latest event time minus ``lateness``) passes
-    its end.  Times are in UTC, corrected for each device's clock.  Readings that
-    reached the broker more than ``lateness`` after their event time are dropped.
-    """
-    root = new_run_dir(spark, "sessions")
-    readings = _punctual_readings(spark, data_dir, root, lateness, max_files_per_trigger)
-    sessions = (
-        readings.groupBy("device_id", F.session_window("event_time", gap).alias("s"))
-        .agg(
-            utc_wallclock(F.min("event_time")).alias("session_start"),
-            utc_wallclock(F.max("event_time")).alias("session_end"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.avg("temperature").alias("avg_temperature"),
-        )
-        .select("device_id", "session_start", "session_end", "n_rows", "avg_temperature")
-    )
-    writer = (
-        sessions.writeStream.format("parquet")
-        .option("path", f"{root}/table")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(**AVAILABLE_NOW)
-    )
-    with stateful_start(spark, large_state=False):
-        query = writer.start()
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
