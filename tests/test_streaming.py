@@ -245,3 +245,20 @@ def test_late_offsets_second_queries_and_moved_tables(spark, tiny, tmp_path):
         assert spark.table(table).count() == 2 * rows
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_a_late_offset_reads_only_the_history_near_it(spark, tmp_path):
+    from tidewater.streaming.delivery import OffsetLedger
+
+    ledger = OffsetLedger(spark, str(tmp_path / "ledger"))
+    offsets = lambda *parts: spark.createDataFrame([(1, n) for part in parts for n in part], "partition_no int, msg_offset bigint")
+    marks, far = ledger.marks_before(0), 5 << 20
+    ledger.record(0, marks, offsets(range(0, 3000), range(far, far + 10)))
+    ledger.record(1, ledger.marks_before(1), offsets(range(3005, 3010)))
+    left = ledger.not_delivered(offsets([5, 1024, 3003, 3005]), 2)
+    assert [row.msg_offset for row in left.collect()] == [3003]
+    read = [file for file in left.inputFiles() if "_offsets" in file]
+    assert read and all("block=0/" in file for file in read)
+    # The same batch again still lacks its own messages; nothing was ever delivered from the last stretch.
+    assert sorted(row.msg_offset for row in ledger.not_delivered(offsets([7, 3006]), 1).collect()) == [3006]
+    assert ledger.not_delivered(offsets([9 << 20]), 2).count() == 1

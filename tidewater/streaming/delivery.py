@@ -6,8 +6,8 @@ which
 1. decodes the batch and collapses loader copies of a message,
 2. drops messages that earlier batches of this query delivered.  Messages above
    their partition's *high-water mark*, the greatest offset delivered so far, are
-   new.  Only for those at or below it are the delivered offsets looked up: a
-   topic fetched again repeats messages, and files can land out of offset order.
+   new.  Only for those at or below it are the delivered offsets near them looked up:
+   a topic fetched again repeats messages, and files can land out of offset order.
    Marks and offsets live in an :class:`OffsetLedger` next to the checkpoint;
 3. hands the remaining messages to each sink, and
 4. records the new marks.
@@ -27,7 +27,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.schema import MESSAGE_KEY
@@ -36,6 +36,14 @@ from tidewater.sources.topic import decoded_landing, distinct_messages, spread_n
 
 LEDGER_SCHEMA = "partition_no int, high_water bigint"
 
+# Delivered offsets: ranges within spans of 2 ** SPAN_BITS offsets, kept in folders of 2 ** BLOCK_BITS spans.
+RANGE_SCHEMA = "partition_no int, span bigint, first_offset bigint, last_offset bigint, batch bigint"
+SPAN_BITS, BLOCK_BITS = 10, 10
+
+
+def span_of(offset: str) -> Column:
+    return F.shiftright(offset, SPAN_BITS)
+
 
 def batch_folder(location: str, batch_id: int) -> str:
     """The folder holding one micro-batch's files inside a table location."""
@@ -125,13 +133,42 @@ class OffsetLedger:
             .groupBy("partition_no")
             .agg(F.max("high_water").alias("high_water"))
         )
-        write_batch(messages.sortWithinPartitions(*MESSAGE_KEY), f"{self.location}_offsets/batch={batch_id}")
+        self._record_offsets(batch_id, messages)
         write_batch(marks.coalesce(1), self._entry(batch_id))
 
-    def delivered_before(self, batch_id: int) -> DataFrame:
-        """The key of every message that batches before ``batch_id`` delivered."""
-        offsets = self.spark.read.parquet(f"{self.location}_offsets")
-        return offsets.where(F.col("batch") < batch_id).select(*MESSAGE_KEY)
+    def _record_offsets(self, batch_id: int, messages: DataFrame) -> None:
+        """Append the delivered offsets as ranges, in folders by stretch of offsets.
+
+        A replay appends the same ranges again, which changes nothing.
+        """
+        along = Window.partitionBy("partition_no", "span").orderBy("msg_offset")
+        ranges = (
+            messages.select(*MESSAGE_KEY, span_of("msg_offset").alias("span"))
+            .withColumn("run", F.col("msg_offset") - F.row_number().over(along))
+            .groupBy("partition_no", "span", "run")
+            .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+        )
+        rows = ranges.select("partition_no", "span", "first_offset", "last_offset", F.lit(batch_id).cast("bigint").alias("batch"))
+        by_block = rows.withColumn("block", F.shiftright("span", BLOCK_BITS))
+        by_block.write.mode("append").partitionBy("block").parquet(f"{self.location}_offsets")
+
+    def not_delivered(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Those of ``messages`` that no batch before ``batch_id`` delivered.
+
+        Only the stretches of offsets that the messages lie in are read, however long the history.
+        """
+        placed = messages.withColumn("span", span_of("msg_offset"))
+        blocks = placed.select(F.shiftright("span", BLOCK_BITS)).distinct().collect()
+        folders = f"{self.location}_offsets/block={{{','.join(str(block) for block, in blocks)}}}"
+        try:
+            ranges = self.spark.read.schema(RANGE_SCHEMA).parquet(folders)
+        except AnalysisException:
+            # None of these stretches was delivered from.
+            return messages
+        earlier = ranges.where(F.col("batch") < batch_id)
+        same = (placed["partition_no"] == earlier["partition_no"]) & (placed["span"] == earlier["span"])
+        inside = placed["msg_offset"].between(earlier["first_offset"], earlier["last_offset"])
+        return placed.join(earlier, same & inside, "left_anti").drop("span")
 
     def query_name(self) -> str:
         """A short random name of this query, made with its first batch."""
@@ -204,8 +241,7 @@ class TopicDelivery:
         try:
             fresh, below = messages.where("above").drop("above"), messages.where("not above").drop("above")
             if not marks.isEmpty() and not below.isEmpty():
-                delivered = ledger.delivered_before(batch_id)
-                fresh = fresh.unionByName(below.join(delivered, list(MESSAGE_KEY), "left_anti"))
+                fresh = fresh.unionByName(ledger.not_delivered(below, batch_id))
             for sink in self.sinks:
                 sink(fresh, numbered)
             ledger.record(batch_id, marks, fresh.select(*MESSAGE_KEY))
