@@ -80,6 +80,16 @@ def plain_targets(sizes: dict, weights: dict, share: float, most: float) -> dict
         capped |= above
 
 
+def test_few_or_no_ratings(spark):
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate(["good words", None, "", "bad"])], "doc_id bigint, text string")
+    rated = lambda *rows: spark.createDataFrame(list(rows), "doc_id bigint, grade int")
+    for ratings, chances in ((rated(), {1.0}), (rated((9, 2), (None, 1), (1, None)), {1.0}), (rated((0, 1), (3, 0)), {0.0})):
+        rows = quality.grade_documents(docs, quality.train_on_ratings(docs, ratings), 2).collect()
+        assert len(rows) == 4 and {row.tail_probability for row in rows} == chances
+    none = docs.where("false")
+    assert quality.grade_documents(none, quality.train_on_ratings(none, rated((0, 2))), 2).isEmpty()
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     sources = ["big"] * 20 + ["b", "c", None, "é"]

@@ -131,6 +131,7 @@ def train_on_ratings(
     """A model fitted on at most ``sample`` documents of ``ratings`` (id, ``grade`` from 0 up).
 
     Rows of ``ratings`` with a null id or grade, and ids without a document, take no part.
+    Without any rated document the model knows no grade above 0.
     """
     rated = ratings.where(F.col(id_column).isNotNull() & F.col("grade").isNotNull())
     chosen = checkpointed(
@@ -150,7 +151,7 @@ def train_on_ratings(
     found = texts.join(F.broadcast(chosen), "id").select("grade", "text").mapInArrow(run, "grade int, features array<int>")
     table = found.toArrow()
     if not table.num_rows:
-        raise ValueError("no rated document to fit on")
+        return GradeModel(np.zeros(BUCKETS, np.float32), np.empty(0))
     rows = [row.values.to_numpy() for chunk in table.column("features").chunks for row in chunk]
     return fit_grades(rows, table.column("grade").to_numpy())
 
@@ -159,7 +160,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int, text_c
     """``docs`` with ``expected_grade`` and ``tail_probability``, P(grade >= ``least_grade``).
 
     Every row is graded by its whole text; a null text counts as empty.  Columns of
-    these names that ``docs`` already has are replaced.
+    these names that ``docs`` already has are replaced.  A grade above all that were rated has
+    probability 0; if nothing was rated, nothing speaks against a document and it has 1.
     """
     fitted = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c.lower() not in ("expected_grade", "tail_probability")]
@@ -169,8 +171,10 @@ def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int, text_c
         features, model = Features(), fitted.value
         for batch in in_slices(batches):
             tails = np.array([model.tails(features(text)) for text in batch.column(position).to_pylist()])
-            tails = tails.reshape(-1, len(model.thresholds))
-            added = [pa.array(tails.sum(1)), pa.array(tails[:, least_grade - 1])]
+            tails = tails.reshape(batch.num_rows, len(model.thresholds))
+            unknown = np.full(batch.num_rows, 0.0 if len(model.thresholds) else 1.0)
+            reached = tails[:, least_grade - 1] if least_grade <= len(model.thresholds) else unknown
+            added = [pa.array(tails.sum(1)), pa.array(reached)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)
 
     graded = docs.select(*kept)
