@@ -172,6 +172,8 @@ def decode(
     value: str = "value",
     keep: tuple[str, ...] = (),
     extra: dict[str, Callable[[], Column]] | None = None,
+    parse: Callable[[Column], Column] = parse_object,
+    parse_time: Callable[[Column, Column, Column], Column] = parse_local_timestamp,
 ) -> DataFrame:
     """Decode the payload column of ``df`` into ``reason`` and the five reading columns.
 
@@ -180,7 +182,8 @@ def decode(
     available as the column ``_doc`` (a variant; NULL unless the text begins
     with a JSON object), its top-level values as ``_v_<key>``, its text as
     ``_text`` and its length in bytes as ``_bytes`` (0 for a NULL payload).  Rejected
-    messages get NULL in all five reading columns.  Works on streaming frames too.
+    messages get NULL in all five reading columns.  ``parse`` and ``parse_time`` may
+    read texts and timestamps more leniently than usual.  Works on streaming frames too.
 
     The work is staged so that each costly step runs once per message: the
     payload is parsed once, behind a generator so that later filters cannot be
@@ -197,7 +200,7 @@ def decode(
     parsed = texted.select(
         *keep,
         "_bytes",
-        F.inline(F.array(F.struct(F.col("_text"), parse_object(F.col("_text")).alias("_doc")))),
+        F.inline(F.array(F.struct(F.col("_text"), parse(F.col("_text")).alias("_doc")))),
     )
     looked_up = parsed.select(
         *keep, "_bytes", "_text", "_doc", *[field_value(F.col("_doc"), key).alias(_value(key)) for key in keys]
@@ -214,7 +217,7 @@ def decode(
     typed = kinded.select(
         "*",
         coerce_text(*parts("device_id")).alias("_device_id"),
-        parse_local_timestamp(*parts("timestamp")).alias("_event_ts"),
+        parse_time(*parts("timestamp")).alias("_event_ts"),
         coerce_double(*parts("temperature")).alias("_temperature"),
         coerce_double(*parts("humidity")).alias("_humidity"),
         coerce_long(*parts("record_id")).alias("_record_id"),

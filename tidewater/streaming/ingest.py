@@ -146,7 +146,7 @@ def start_quarantine(
 # --- jobs over a folder of landed topic tables ---------------------------------------------------
 
 
-def _run_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
+def run_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
     """A fresh namespace and working folder for one run of a job."""
     root = new_run_dir(spark, label)
     namespace = f"{label}_{uuid.uuid4().hex[:8]}"
@@ -164,7 +164,7 @@ def ingest_once(spark: SparkSession, data_dir: str, topic: str, table: str, loca
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed topic into a new readings table and return the table's contents."""
-    namespace, root = _run_namespace(spark, "ingest")
+    namespace, root = run_namespace(spark, "ingest")
     table = catalog.qualified(namespace, "readings")
     ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint")
     return spark.table(table)
@@ -191,7 +191,7 @@ def stream_replay_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ensure the readings table, ingest into it, ensure it again, and return its rows (all kept)."""
-    namespace, root = _run_namespace(spark, "ensure")
+    namespace, root = run_namespace(spark, "ensure")
     table = catalog.qualified(namespace, "readings")
     catalog.create_table_if_absent(spark, table, f"{root}/table")
     ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint")
@@ -201,7 +201,7 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The committed rows of the readings table, read through the catalog after an ingest run."""
-    namespace, root = _run_namespace(spark, "scan")
+    namespace, root = run_namespace(spark, "scan")
     table = catalog.qualified(namespace, "readings")
     ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint")
     spark.catalog.refreshTable(table)
@@ -210,7 +210,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, stop, restart on the same checkpoint over the topic fetched again, restart once more."""
-    namespace, root = _run_namespace(spark, "resume")
+    namespace, root = run_namespace(spark, "resume")
     table = catalog.qualified(namespace, "readings")
     location, checkpoint = f"{root}/table", f"{root}/checkpoint"
     ingest_once(spark, data_dir, TOPIC, table, location, checkpoint)
@@ -222,7 +222,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and, alongside it with its own checkpoint, the quarantine of rejected messages."""
-    namespace, root = _run_namespace(spark, "quarantine")
+    namespace, root = run_namespace(spark, "quarantine")
     table = catalog.qualified(namespace, "readings")
     ingest = start_ingest(spark, read_landed_stream(spark, data_dir, TOPIC), table, f"{root}/table",
                           f"{root}/checkpoint", AVAILABLE_NOW)
@@ -235,7 +235,7 @@ def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFram
 
 def debug_format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest with the debug side output and return the debug lines it wrote."""
-    namespace, root = _run_namespace(spark, "debug")
+    namespace, root = run_namespace(spark, "debug")
     table = catalog.qualified(namespace, "readings")
     ingest_once(spark, data_dir, TOPIC, table, f"{root}/table", f"{root}/checkpoint",
                 extra_sinks=[debug_sink(f"{root}/debug")])
@@ -282,7 +282,7 @@ def rollback_to(spark: SparkSession, table: str, version: int, new_location: str
 
 
 def _two_commits(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str]:
-    namespace, root = _run_namespace(spark, label)
+    namespace, root = run_namespace(spark, label)
     table = catalog.qualified(namespace, "readings")
     location, checkpoint = f"{root}/table", f"{root}/checkpoint"
     ingest_once(spark, data_dir, TOPIC, table, location, checkpoint)
