@@ -114,6 +114,28 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), table).count() == 0
 
 
+def test_no_single_document_brings_a_source_nearer_to_its_target(spark):
+    rng = random.Random(5)
+    rows = []
+    for source in range(12):
+        # One document holds about half of its source's words.
+        sizes = [rng.randrange(1, 60) for _ in range(rng.randrange(1, 40))]
+        rows += [(f"s{source}", " ".join(["word"] * size)) for size in [*sizes, sum(sizes)]]
+    docs = spark.createDataFrame([(i, *row, 1, 2, 3) for i, row in enumerate(rows)], "doc_id int, source string, text string, of int, whole int, missing int")
+    weights = spark.createDataFrame([(f"s{i}", 1.0 + i % 3) for i in range(12)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, share=1.3, max_epochs=2.0)
+    assert mixed.columns == [*docs.columns, "size", "source_size", "target", "copies"]
+    found = mixed.collect()
+    assert len(found) == len(rows) and {(row.of, row.whole, row.missing) for row in found} == {(1, 2, 3)}
+    for source in {row.source for row in found}:
+        mine = [row for row in found if row.source == source]
+        off = sum(row.size * row.copies for row in mine) - mine[0].target
+        whole = int(mine[0].target // mine[0].source_size)
+        assert all(row.copies in (whole, whole + 1) for row in mine)
+        changes = [row.size if row.copies == whole else -row.size for row in mine]
+        assert mine[0].target == 2 * mine[0].source_size or all(abs(off + change) >= abs(off) - 1e-6 for change in changes)
+
+
 def test_pipeline_keeps_good_documents_once(spark, tiny):
     import corpus_pipeline
 

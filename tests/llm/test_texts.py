@@ -163,7 +163,7 @@ def test_an_exact_copy_is_left_empty_and_empty_tables_give_no_rows(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_likeness_equals_the_sets_of_digests(spark):
+def test_differences_and_likeness_equal_the_sets_of_digests(spark):
     rng = random.Random(3)
     lines = [f"line {i} of some text" for i in range(60)]
     texts = [(i, "\n".join(rng.sample(lines, rng.randrange(60))), "\n".join(rng.sample(lines, rng.randrange(60)))) for i in range(80)]
@@ -176,6 +176,9 @@ def test_likeness_equals_the_sets_of_digests(spark):
         a, b = expected.pop(row.id)
         assert row.likeness == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
     assert not expected
+    for row in fingerprints.differences(pairs, ["id"]).collect():
+        assert set(row.differing) == set(row.a) ^ set(row.b) and len(row.differing) == len(set(row.differing))
+    assert fingerprints.differences(pairs.limit(0), ["id"]).isEmpty()
 
 
 def test_equal_texts_have_equal_fingerprints(spark):

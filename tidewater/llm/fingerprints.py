@@ -63,12 +63,13 @@ def fingerprint(found: Column) -> Column:
 
 
 def recovered(pairs: DataFrame, keys: list[str], growth: int) -> DataFrame:
-    """Per key: how many digests only ``a`` or ``b`` has, and the cells left unresolved.
+    """Per key: ``differing``, the digests that only ``a`` or ``b`` has, and the cells ``left`` unresolved.
 
-    Tables have ``growth`` cells for each digest of the two.  Keys without a difference
-    are missing.
+    At a ``growth`` of 1, texts of few paragraphs are compared by the cells of their
+    fingerprints; tables grow with the digests of longer ones.  Keys without a difference are
+    missing.
     """
-    width = (F.size("a") + F.size("b")).cast("bigint") * growth
+    width = F.greatest(F.size("a") + F.size("b"), F.lit(PRINTED)).cast("bigint") * growth
     # Dealt out by key once; no later step moves rows again.
     each = pairs.repartition(*keys).select(*keys, width.alias("width"), F.explode(F.concat("a", "b")).alias("value"))
     placed = each.select(*keys, "width", "value", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table"))
@@ -76,44 +77,55 @@ def recovered(pairs: DataFrame, keys: list[str], growth: int) -> DataFrame:
         placed.groupBy(*keys, "width", cell(F.col("value"), F.col("table"), F.col("width")).alias("cell"))
         .agg(F.bit_xor("value").alias("value"))
         .where("value <> 0")
-        .withColumn("found", F.lit(0).cast("bigint"))
+        .withColumn("found", F.lit(False))
     )
     entry = lambda at, value, found: F.struct(at.alias("cell"), value.alias("value"), found.alias("found"))
-    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     for table in [*range(TABLES)] * PASSES:
         # A digest has one cell in each table, so a pass over one table finds none twice.
         value = F.col("value")
-        single = (F.col("cell") == cell(value, table, F.col("width"))) & (with_check(value) == value)
-        taken_out = [entry(cell(value, other, F.col("width")), value, none) for other in range(TABLES) if other != table]
-        # What is found is counted under cell -1.
-        moved = F.when(single, F.array(*taken_out, entry(F.lit(-1).cast("bigint"), none, one))).otherwise(
+        single = ~F.col("found") & (F.col("cell") == cell(value, table, F.col("width"))) & (with_check(value) == value)
+        taken_out = [entry(cell(value, other, F.col("width")), value, F.lit(False)) for other in range(TABLES) if other != table]
+        # What is found is kept under its own number.
+        moved = F.when(single, F.array(*taken_out, entry(value, value, F.lit(True)))).otherwise(
             F.array(entry(F.col("cell"), value, F.col("found")))
         )
         cells = (
             cells.select(*keys, "width", F.inline(moved))
-            .groupBy(*keys, "width", "cell")
-            .agg(F.bit_xor("value").alias("value"), F.sum("found").alias("found"))
-            .where("value <> 0 or cell = -1")
+            .groupBy(*keys, "width", "cell", "found")
+            .agg(F.bit_xor("value").alias("value"))
+            .where("value <> 0")
         )
-    return cells.groupBy(*keys).agg(F.sum("found").alias("differing"), F.count_if(F.col("cell") >= 0).alias("left"))
+    return cells.groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("found"), F.col("value"))).alias("differing"), F.count_if(~F.col("found")).alias("left")
+    )
 
 
-def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``likeness``: the share of paragraphs that two texts have in common.
+def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """``pairs`` with ``differing``: the digests of the paragraphs that only one of two texts has.
 
-    ``pairs`` has, for each key, the ``digests`` of two texts as ``a`` and ``b``.  The result
-    goes from 0 to 1; two texts without words are alike.  Keys must be unique and not null.
+    ``pairs`` has, for each key, the ``digests`` of two texts as ``a`` and ``b``.  Keys must be
+    unique and not null.
     """
     pairs = checkpointed(pairs.select(*keys, "a", "b"))
-    done, open_, growth = None, pairs, 2
+    done, open_, growth = None, pairs, 1
     while True:
         found = checkpointed(recovered(open_, keys, growth))
         resolved = found.where("left = 0")
         done = resolved if done is None else done.union(resolved)
-        failed = found.where("left > 0")
+        failed = found.where("left > 0").select(*keys)
         if failed.isEmpty():
             break
         open_, growth = pairs.join(failed, keys, "left_semi"), growth * 4
+    none = F.array().cast("array<bigint>")
+    return pairs.join(done, keys, "left").select(*keys, "a", "b", F.coalesce("differing", none).alias("differing"))
+
+
+def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``likeness``: the share of paragraphs that two texts have in common.
+
+    The result goes from 0 to 1; two texts without words are alike.  See :func:`differences`
+    for ``pairs``.
+    """
     total = F.size("a") + F.size("b")
-    share = F.when(total == 0, 1.0).otherwise(1 - F.coalesce("differing", F.lit(0)) / total)
-    return pairs.join(done, keys, "left").select(*keys, share.alias("likeness"))
+    share = F.when(total == 0, 1.0).otherwise(1 - F.size("differing") / total)
+    return differences(pairs, keys).select(*keys, share.alias("likeness"))

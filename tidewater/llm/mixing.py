@@ -3,7 +3,8 @@
 Targets come from water-filling: the words asked for are shared out by weight, sources
 that would repeat too often are clamped, and what they cannot give is shared among the
 others until no source is above its limit.  Documents are then taken whole, as many
-times as their source's target asks for, and a seeded share of them once more.
+times as their source's target asks for, and a seeded share of them once more; single ones are then
+added or left out until the source is as near to its target as that brings it.
 
 Everything is done with DataFrame functions; no step brings a source's rows together.
 """
@@ -50,32 +51,63 @@ def source_targets(sizes: DataFrame, share: float, max_epochs: float) -> DataFra
     return sizes.withColumn("target", target).drop("most", "weight")
 
 
+def is_drawn() -> Column:
+    """Whether a source's last, partial repetition takes the documents of ``hash_range``."""
+    return (F.col("hash_range") <= F.col("last_range")) != F.array_contains("exceptions", F.col("hash_range"))
+
+
 def source_plan(sized: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Per source of ``sized``: its size, target, ``whole`` repetitions and ``last_range``.
+    """Per source of ``sized``: its size, target, ``whole`` repetitions, ``last_range`` and ``exceptions``.
 
-    Documents whose ``hash_range`` is up to ``last_range`` are taken once more.  The ranges
-    of a source are its documents' sizes summed by hash, at most 65,536 rows.
+    Documents whose ``hash_range`` is up to ``last_range`` are taken once more, but for the
+    ``exceptions``, which are drawn if above it and left out if below.  The ranges of a source
+    are its documents' sizes summed by hash, at most 65,536 rows.
     """
     ranges = checkpointed(sized.groupBy("source", "hash_range").agg(F.sum("size").alias("size")))
     totals = ranges.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("source_size"))
     weighted = totals.join(weights, F.col("of").eqNullSafe(F.col("source")), "left")
     targets = source_targets(weighted.select("of", "source_size", "weight"), share, max_epochs)
     whole = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
-    targets = checkpointed(targets.withColumn("whole", whole))
+    missing = F.col("target") - F.col("whole") * F.col("source_size")
+    targets = checkpointed(targets.withColumn("whole", whole).withColumn("missing", missing))
+    same_source = F.col("source").eqNullSafe(F.col("of"))
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("hash_range"))
     drawn = (
         ranges.withColumn("so_far", so_far)
-        .join(small_side(targets), F.col("source").eqNullSafe(F.col("of")))
-        # A range is drawn if that brings the source nearer to its target.
-        .where("so_far - size / 2 <= target - whole * source_size and target > whole * source_size")
+        .join(small_side(targets), same_source)
+        .where("so_far <= missing and missing > 0")
         .groupBy("source")
-        .agg(F.max("hash_range").alias("last_range"))
+        .agg(F.max("hash_range").alias("last_range"), F.max("so_far").alias("so_far"))
     )
-    return checkpointed(
-        targets.join(drawn, F.col("of").eqNullSafe(F.col("source")), "left").select(
-            "of", "source_size", "target", "whole", F.coalesce("last_range", F.lit(-1)).alias("last_range")
+    plan = checkpointed(
+        targets.join(drawn, same_source, "left").select(
+            "of", "source_size", "target", "whole", F.coalesce("last_range", F.lit(-1).cast("bigint")).alias("last_range"),
+            (F.col("missing") - F.coalesce("so_far", F.lit(0))).alias("missing"),
+            F.array().cast("array<bigint>").alias("exceptions"),
         )
     )
+    while True:
+        # The one range whose change brings its source nearest to the target, if any does.
+        left = F.col("missing") + F.when(is_drawn(), F.col("size")).otherwise(-F.col("size"))
+        best = checkpointed(
+            ranges.join(small_side(plan), same_source)
+            .select("source", "hash_range", "missing", left.alias("left"))
+            .where("abs(left) < abs(missing)")
+            .groupBy("source")
+            .agg(F.min_by(F.struct("hash_range", "left"), F.struct(F.abs("left"), "hash_range")).alias("best"))
+        )
+        if best.isEmpty():
+            return plan.drop("missing")
+        changed = F.col("best.hash_range")
+        exceptions = F.when(changed.isNull(), F.col("exceptions")).otherwise(
+            F.when(F.array_contains("exceptions", changed), F.array_remove("exceptions", changed))
+            .otherwise(F.array_append("exceptions", changed))
+        )
+        plan = checkpointed(
+            plan.join(small_side(best), same_source, "left")
+            .withColumns({"exceptions": exceptions, "missing": F.coalesce("best.left", "missing")})
+            .drop("source", "best")
+        )
 
 
 def mix_sources(
@@ -96,16 +128,20 @@ def mix_sources(
     ``target`` (its source's words in the mix) and ``copies``; columns of these names that
     ``docs`` has are replaced.  A null source is a source of its own, a null text has no
     words, and rows with equal ids are taken alike.  The same seed gives the same mix.
+
+    Taking or leaving out one more document brings no source nearer to its target; in sources
+    with far more than 65,536 documents, this holds for the few that share a range of hashes.
     """
-    added = ("size", "source_size", "target", "copies", "hash_range", "of", "whole", "last_range")
-    sized = docs.select(*(c for c in docs.columns if c.lower() not in added)).withColumns(
-        {"size": word_count(text_column), "hash_range": F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 48)}
+    added = ("size", "source_size", "target", "copies")
+    kept = [column for column in docs.columns if column.lower() not in added]
+    # The columns of ``docs`` are kept apart, whatever their names.
+    sized = docs.select(
+        F.struct(*kept).alias("doc"),
+        F.col(source_column).alias("source"),
+        word_count(text_column).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 48).alias("hash_range"),
     )
-    narrow = sized.select(F.col(source_column).alias("source"), "hash_range", "size")
-    plan = source_plan(narrow, weights.select("source", "weight"), share, max_epochs)
-    copies = F.col("whole") + (F.col("hash_range") <= F.col("last_range")).cast("bigint")
-    return (
-        sized.join(small_side(plan), F.col(source_column).eqNullSafe(F.col("of")))
-        .withColumn("copies", copies)
-        .drop("hash_range", "of", "whole", "last_range")
+    plan = source_plan(sized.select("source", "hash_range", "size"), weights.select("source", "weight"), share, max_epochs)
+    return sized.join(small_side(plan), F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc.*", "size", "source_size", "target", (F.col("whole") + is_drawn().cast("bigint")).alias("copies")
     )
