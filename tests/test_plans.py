@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tidewater.plans import readings, topic
+import pytest
+
+from tidewater.plans import readings, series, topic
 
 
 def _plan(df) -> str:
@@ -43,3 +45,9 @@ def test_per_device_scans_never_window_a_whole_device(spark, tiny):
         specs = re.findall(r"windowspecdefinition\(([^)]*)\)", _plan(job(spark, tiny)))
         assert specs
         assert all("_scan_bucket" in spec for spec in specs), specs
+
+
+@pytest.mark.parametrize("job", [series.align_readings_to_utc])
+def test_figures_of_all_devices_are_not_broadcast(spark, tiny, job):
+    plan = _plan(job(spark, tiny))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

@@ -20,8 +20,9 @@ def join_per_key(
 
     Rows are dealt by a hash of all their columns and ``per_key`` is repeated for each
     share.  Both sides are exchanged just before the join, so adaptive execution can
-    split what is still large, or broadcast ``per_key`` when it is small.
+    split what is still large.  ``per_key`` is never broadcast: Spark's estimate of its
+    size leaves out the repeats, and with many keys they would fill the driver's memory.
     """
     dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
     repeated = per_key.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
+    return dealt.join(repeated.hint("merge"), [*keys, "_share"], how).drop("_share")
