@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import readings, series, topic
+from tidewater.plans import arrivals, readings, series, topic
 
 
 def _plan(df) -> str:
@@ -47,7 +47,7 @@ def test_per_device_scans_never_window_a_whole_device(spark, tiny):
         assert all("_scan_bucket" in spec for spec in specs), specs
 
 
-@pytest.mark.parametrize("job", [series.align_readings_to_utc])
+@pytest.mark.parametrize("job", [series.align_readings_to_utc, arrivals.arrival_lag_by_device])
 def test_figures_of_all_devices_are_not_broadcast(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
