@@ -47,7 +47,7 @@ def test_per_device_scans_never_window_a_whole_device(spark, tiny):
         assert all("_scan_bucket" in spec for spec in specs), specs
 
 
-@pytest.mark.parametrize("job", [series.align_readings_to_utc, arrivals.arrival_lag_by_device])
+@pytest.mark.parametrize("job", [series.align_readings_to_utc, arrivals.arrival_lag_by_device, arrivals.device_clock_offsets])
 def test_figures_of_all_devices_are_not_broadcast(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
