@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tidewater.functions.timecols import wallclock_micros
 from tidewater.plans import arrivals, readings, series, topic
+from tidewater.session import new_run_dir
+from tidewater.sources.topic import decoded_messages
+from tidewater.streaming.closing import known_clocks, punctual, runs_of
 
 
 def _plan(df) -> str:
@@ -51,3 +55,10 @@ def test_per_device_scans_never_window_a_whole_device(spark, tiny):
 def test_figures_of_all_devices_are_not_broadcast(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+@pytest.mark.parametrize("opened", [lambda rows: runs_of(rows, wallclock_micros("event_ts"), 60)])
+def test_clocks_of_all_devices_are_not_broadcast_to_each_batch(spark, tiny, opened):
+    clocks = known_clocks(spark, tiny, new_run_dir(spark, "clocks"))
+    plan = _plan(opened(punctual(decoded_messages(spark, tiny), clocks, 0)))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
