@@ -8,6 +8,7 @@ from tidewater.functions.timecols import wallclock_micros
 from tidewater.plans import arrivals, readings, series, topic
 from tidewater.session import new_run_dir
 from tidewater.sources.topic import decoded_messages
+from tidewater.streaming.aggregates import HOURLY_STATS
 from tidewater.streaming.closing import known_clocks, punctual, runs_of
 
 
@@ -57,7 +58,7 @@ def test_figures_of_all_devices_are_not_broadcast(spark, tiny, job):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
-@pytest.mark.parametrize("opened", [lambda rows: runs_of(rows, wallclock_micros("event_ts"), 60)])
+@pytest.mark.parametrize("opened", [lambda rows: runs_of(rows, wallclock_micros("event_ts"), 60), HOURLY_STATS.partial])
 def test_clocks_of_all_devices_are_not_broadcast_to_each_batch(spark, tiny, opened):
     clocks = known_clocks(spark, tiny, new_run_dir(spark, "clocks"))
     plan = _plan(opened(punctual(decoded_messages(spark, tiny), clocks, 0)))
