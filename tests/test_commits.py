@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tidewater.plans.commits import appended_by_commit, audit_ingest_commits
-from tidewater.sources.topic import accepted, decoded_messages
+from tidewater.plans.commits import COMMIT_LOG, appended_by_commit, audit_ingest_commits, covered_by_commits
+from tidewater.sources.tables import TOPIC, load
+from tidewater.sources.topic import accepted, decoded_messages, read_landed
 
 LOG = "commit_id bigint, partition_no int, first_offset bigint, last_offset bigint, committed_at timestamp, launch string"
 
@@ -56,3 +57,9 @@ def test_first_appends_add_up_to_the_distinct_messages(spark, tiny):
     # The log's first launch and its relaunch together cover the whole topic.
     total = audit.agg(F.sum(F.col("n_accepted") - F.col("n_repeated"))).first()[0]
     assert total == accepted(decoded_messages(spark, tiny)).count()
+
+
+def test_the_log_is_not_broadcast(spark, tiny):
+    covered = covered_by_commits(read_landed(spark, tiny, TOPIC), load(spark, tiny, COMMIT_LOG))
+    plan = covered._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

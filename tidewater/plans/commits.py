@@ -50,6 +50,8 @@ def covered_by_commits(messages: DataFrame, log: DataFrame) -> DataFrame:
 
     Copies of a message count once.  Its own columns stay; ``span`` and the range's columns
     (``commit_id``, ``committed_at``, ``first_offset``, ``last_offset``) are added.
+
+    A log is small as a file but not in memory, and grows with the topic, so it is not broadcast.
     """
     spanned = (
         messages.withColumn("span", _span("msg_offset"))
@@ -59,7 +61,7 @@ def covered_by_commits(messages: DataFrame, log: DataFrame) -> DataFrame:
     )
     touched = F.sequence(_span("first_offset"), _span("last_offset"))
     ranges = merged_ranges(log).withColumn("span", F.explode(touched))
-    return spanned.join(ranges, ["partition_no", "span"]).where("msg_offset BETWEEN first_offset AND last_offset")
+    return spanned.join(ranges.hint("merge"), ["partition_no", "span"]).where("msg_offset BETWEEN first_offset AND last_offset")
 
 
 def appended_by_commit(messages: DataFrame, log: DataFrame) -> DataFrame:
