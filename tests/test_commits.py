@@ -63,3 +63,8 @@ def test_the_log_is_not_broadcast(spark, tiny):
     covered = covered_by_commits(read_landed(spark, tiny, TOPIC), load(spark, tiny, COMMIT_LOG))
     plan = covered._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_small_messages_are_not_gathered_in_few_tasks(spark, tiny):
+    covered = covered_by_commits(read_landed(spark, tiny, TOPIC), load(spark, tiny, COMMIT_LOG))
+    assert covered.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -53,10 +53,12 @@ def covered_by_commits(messages: DataFrame, log: DataFrame) -> DataFrame:
 
     A log is small as a file but not in memory, and grows with the topic, so it is not broadcast.
     """
+    # Offsets pack so well that tasks merged by their packed size would each get far too many rows.
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spanned = (
         messages.withColumn("span", _span("msg_offset"))
         # One shuffle serves the removal of copies, the join and the order of commits.
-        .repartition("partition_no", "span")
+        .repartition(tasks, "partition_no", "span")
         .dropDuplicates(["partition_no", "span", "msg_offset"])
     )
     touched = F.sequence(_span("first_offset"), _span("last_offset"))
