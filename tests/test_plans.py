@@ -9,7 +9,9 @@ from tidewater.plans import arrivals, readings, series, topic
 from tidewater.session import new_run_dir
 from tidewater.sources.topic import decoded_messages
 from tidewater.streaming.aggregates import HOURLY_STATS
+from tidewater.streaming.aggregates import HOURLY_STATS
 from tidewater.streaming.closing import known_clocks, punctual, runs_of
+from tidewater.streaming.corrections import changes_by_load
 
 
 def _plan(df) -> str:
@@ -63,3 +65,11 @@ def test_clocks_of_all_devices_are_not_broadcast_to_each_batch(spark, tiny, open
     clocks = known_clocks(spark, tiny, new_run_dir(spark, "clocks"))
     plan = _plan(opened(punctual(decoded_messages(spark, tiny), clocks, 0)))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_changes_by_load_deal_out_new_and_earlier_totals_once(spark, tmp_path):
+    spark.createDataFrame([], HOURLY_STATS.schema).write.parquet(f"{tmp_path}/totals")
+    totals = spark.read.parquet(f"{tmp_path}/totals")
+    gained = totals.selectExpr("*", "1L AS commit_id", "TIMESTAMP '2026-03-20 00:00:00' AS committed_at")
+    changes = changes_by_load(gained.hint("merge"), totals)
+    assert _plan(changes).count("Exchange hashpartitioning") == 2

@@ -49,15 +49,22 @@ def changes_by_load(gained: DataFrame, before: DataFrame) -> DataFrame:
     ``gained`` has what each load added (``committed_at``, ``commit_id`` and totals), ``before``
     the totals so far.
     """
-    earlier = before.join(gained.select(*HOUR).distinct(), list(HOUR), "left_semi")
-    steps = gained.unionByName(earlier, allowMissingColumns=True)
-    # What was there before has no commit and comes first.
     loads = Window.partitionBy(*HOUR).orderBy("committed_at", "commit_id")
     up_to = loads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The join deals the rows out by hour, as the windows need them.
+    steps = gained.join(before.select(*HOUR, F.struct(*TOTALS).alias("before")), list(HOUR), "left")
+    # What was there before counts with an hour's first load.
+    first = F.row_number().over(loads) == 1
+    earlier = lambda name: F.when(first, F.col(f"before.{name}"))
+    steps = steps.withColumns(
+        {name: F.coalesce(F.col(name) + earlier(name), F.col(name), earlier(name)) for name in SUMS}
+        | {"min_temperature": F.least("min_temperature", earlier("min_temperature"))}
+        | {"max_temperature": F.greatest("max_temperature", earlier("max_temperature"))}
+    )
     running = [F.sum(name).over(up_to).alias(name) for name in SUMS]
     running += [F.min("min_temperature").over(up_to).alias("min_temperature"), F.max("max_temperature").over(up_to).alias("max_temperature")]
-    after = steps.select("commit_id", "committed_at", *HOUR, F.struct(*running).alias("current"))
-    return after.withColumn("withdrawn", F.lag("current").over(loads)).where("commit_id IS NOT NULL")
+    after = steps.select("commit_id", "committed_at", *HOUR, "before", F.struct(*running).alias("current"))
+    return after.withColumn("withdrawn", F.coalesce(F.lag("current").over(loads), "before")).drop("before")
 
 
 def published(changes: DataFrame) -> DataFrame:
