@@ -53,6 +53,15 @@ def test_words_of_one_leaf_and_of_several_merge_alike():
         assert codec.merge_leaf(list(ids)) == codec.merge_tree(list(ids)) == expected
 
 
+def test_words_with_a_mark_behind_need_no_search_for_pieces():
+    codec = bpe.BytePairCodec(**bpe.BytePairCodec.read(tokenizer_path()))
+    searched, split = [], codec.split
+    codec.split = lambda chunk: searched.append(chunk) or split(chunk)
+    text = "Yes, so it is; or not? Here: it ends!"
+    assert list(array("I", codec.encode(text))) == Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert all(len(chunk) == 1 for chunk in searched)
+
+
 def test_remembered_values_outlive_a_full_generation():
     made = []
     values = bpe.Remembered(lambda key: made.append(key) or key * 2, limit=2)
